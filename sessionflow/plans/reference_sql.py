@@ -407,6 +407,14 @@ SELECT w_start_ms, k AS user_id, total_ms, CAST(rank AS INTEGER) AS rank FROM (
          row_number() OVER (PARTITION BY w_start_ms ORDER BY sum(len_ms) DESC, k) AS rank
   FROM pieces GROUP BY w_start_ms, k) WHERE rank <= 10"""
 
+# Shared fragments for SQL of jobs that stage their own input.
+PARSED_CTE = _PARSED
+TIME_SHAPE = _TIME_SHAPE
+marked_cte = _marked
+pieces_cte = _pieces
+WHOLE_CTE = _WHOLE
+TOPK_SELECT = _TOPK
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "parse_log_lines": PARSED_LINES_SQL,
