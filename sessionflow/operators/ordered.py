@@ -154,4 +154,4 @@ def behind_counts(profiled: DataFrame, thresholds: Sequence[int], name: str = "l
             for i, lag in enumerate(thresholds)]
     return (one.select("n_requests", F.explode(F.array(*rows)).alias("r"))
             .select(F.col(f"r.{name}"), F.col("n_requests").cast("bigint"),
-                    F.col("r.n_behind").cast("bigint"), F.col("r.max_behind_ms")))
+                    F.col("r.n_behind").cast("bigint").alias("n_behind"), F.col("r.max_behind_ms")))
