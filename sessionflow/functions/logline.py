@@ -73,26 +73,22 @@ def parse_log_lines(lines: DataFrame, value: str = "value", tz: str | None = Non
     parse. One row out per row in; repeated lines stay repeated.
     """
     line = strip_one_cr(F.col(value))
-    matched = line.rlike(LOG_LINE_PATTERN)
-    stamp = F.regexp_extract(line, LOG_LINE_PATTERN, 1)
-    millis = utc_millis(stamp) if tz in (None, "UTC") else zoned_millis(stamp, tz)
-    ts = F.when(matched, millis)
+    packed = F.regexp_replace(line, LOG_LINE_PATTERN, "$2 $3 $1")
+    # Unpacking a one-element array keeps the optimizer from repeating the match for every column.
+    once = lines.withColumn("_packed", F.explode(F.array(packed)))
+    matched = F.col("_packed") != line  # a match is always shorter than its line
+    part = lambda i: F.get(F.split("_packed", " ", 3), F.lit(i))
+    millis = utc_millis(part(2)) if tz in (None, "UTC") else zoned_millis(part(2), tz)
     return (
-        lines.withColumn("_ts", ts)
+        once.withColumn("_ts", F.when(matched, millis))
         .withColumn("ok", F.col("_ts").isNotNull())
-        .withColumn("ts_ms", F.when(F.col("ok"), F.col("_ts")).otherwise(F.lit(0)).cast("bigint"))
-        .withColumn("ip", F.when(F.col("ok"), F.regexp_extract(line, LOG_LINE_PATTERN, 2)).otherwise(F.lit(UNKNOWN)))
-        .withColumn("url", F.when(F.col("ok"), F.regexp_extract(line, LOG_LINE_PATTERN, 3)).otherwise(F.lit(UNKNOWN)))
-        .drop("_ts")
+        .withColumn("ts_ms", F.coalesce("_ts", F.lit(0)).cast("bigint"))
+        .withColumn("ip", F.when(F.col("ok"), part(0)).otherwise(F.lit(UNKNOWN)))
+        .withColumn("url", F.when(F.col("ok"), part(1)).otherwise(F.lit(UNKNOWN)))
+        .drop("_ts", "_packed")
     )
 
 
-def good_requests(lines: DataFrame, keep: tuple[str, ...] = ("line_seq",)) -> DataFrame:
-    """Only the lines that parse, as requests ``(*keep, ts_ms, ip, url)``."""
-    parsed = parse_log_lines(lines)
-    return parsed.where("ok").select(*keep, "ts_ms", "ip", "url")
-
-
 def micros_time(value: Column) -> Column:
     """Timestamp of the first 27 characters (``yyyy-MM-ddTHH:mm:ss.ffffffZ``), null if invalid."""
     return F.try_to_timestamp(F.substring(value, 1, 27), F.lit(LOG_TIME_FORMAT_MICROS))

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionflow.storage import written_table
+
 
 def _partitions(df: DataFrame, n: int | None) -> int:
     if n:
@@ -31,9 +33,10 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[str], name: s
     """
     group, order = list(group), list(order)
     n = _partitions(df, num_partitions)
-    s = (df.repartitionByRange(n, *group, *order).sortWithinPartitions(*group, *order)
-         .withColumn("_pid", F.spark_partition_id())
-         .withColumn("_mid", F.monotonically_increasing_id()))
+    # Written once: the split points are sampled, so a second evaluation could cut the rows elsewhere.
+    s = written_table(df.repartitionByRange(n, *group, *order).sortWithinPartitions(*group, *order)
+                      .withColumn("_pid", F.spark_partition_id())
+                      .withColumn("_mid", F.monotonically_increasing_id()), "positions")
     counts = s.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0"))
     wg = (Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))).orderBy("_pid")
     counts = (counts.withColumn("_off", F.coalesce(F.sum("_c").over(wg.rowsBetween(Window.unboundedPreceding, -1)),

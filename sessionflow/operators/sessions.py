@@ -54,7 +54,8 @@ def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "
     for c in cols:
         renamed = renamed.withColumnRenamed(c, f"__r_{c}")
     cond = [left[c].eqNullSafe(renamed[f"__r_{c}"]) for c in cols]
-    return left.join(renamed, cond, how).drop(*[f"__r_{c}" for c in cols])
+    joined = left.join(renamed, cond, how)
+    return joined if how in ("left_anti", "left_semi") else joined.drop(*[f"__r_{c}" for c in cols])
 
 
 def _bucket_ms(gap_ms: int) -> int:
@@ -88,6 +89,11 @@ def stitched_runs(requests: DataFrame, keys: str | Sequence[str], ts: str = "ts_
         .groupBy(*rk)
         .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.count(F.lit(1)).alias("n"), *extra_aggs)
     )
+    return _stitched(runs, keys, gap_ms)
+
+
+def _stitched(runs: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
+    """``runs`` with the ``start_ms`` of the session each belongs to."""
     by_time = Window.partitionBy(*keys).orderBy("first_ts")
     opened = F.lag("last_ts").over(by_time)
     return (
@@ -109,11 +115,10 @@ def assign_sessions(requests: DataFrame, keys: str | Sequence[str], ts: str = "t
     return join_on(_with_buckets(requests, ts, gap_ms, window_ms), runs, rk, null_safe=null_safe).drop("_b")
 
 
-def _url_first_window(requests: DataFrame, runs: DataFrame, keys: list[str], url: str, ts: str,
-                      gap_ms: int, window_ms: int, null_safe: bool) -> DataFrame:
+def _url_first_window(url_runs: DataFrame, runs: DataFrame, keys: list[str], url: str,
+                      window_ms: int, null_safe: bool) -> DataFrame:
     """Per (key, start_ms, w_start_ms): how many URLs were first seen in that piece."""
     rk = _run_key(keys, window_ms)
-    url_runs = _with_buckets(requests, ts, gap_ms, window_ms).select(*rk, url).distinct()
     with_start = join_on(url_runs, runs.select(*rk, "start_ms"), rk, null_safe=null_safe)
     first = with_start.groupBy(*keys, "start_ms", url).agg(F.min("w_start_ms").alias("w_start_ms"))
     return first.groupBy(*keys, "start_ms", "w_start_ms").agg(F.count(F.lit(1)).alias("n_urls"))
@@ -133,7 +138,12 @@ def session_pieces(requests: DataFrame, keys: str | Sequence[str] = "ip", ts: st
     ``min_len_ms`` is None). ``with_urls=False`` skips the URL count (``n_urls`` 0).
     """
     keys = _keys(keys)
-    runs = stitched_runs(requests, keys, ts, gap_ms, window_ms)
+    rk = _run_key(keys, window_ms)
+    # One pass over the requests: runs and URLs both come from what is grouped here.
+    per_url = (_with_buckets(requests, ts, gap_ms, window_ms).groupBy(*rk, *([url] if with_urls else []))
+               .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")))
+    runs = _stitched(per_url.groupBy(*rk).agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")),
+                     keys, gap_ms)
     lens = runs.groupBy(*keys, "start_ms", "w_start_ms").agg(
         (F.max("last_ts") - F.col("start_ms")).alias("len_ms"))
     if min_len_ms is not None:
@@ -141,7 +151,7 @@ def session_pieces(requests: DataFrame, keys: str | Sequence[str] = "ip", ts: st
     if not with_urls:
         return lens.select(F.col("w_start_ms").cast("bigint"), *keys, F.col("start_ms").cast("bigint"),
                            F.col("len_ms").cast("bigint"), F.lit(0).cast("bigint").alias("n_urls"))
-    urls = _url_first_window(requests, runs, keys, url, ts, gap_ms, window_ms, null_safe)
+    urls = _url_first_window(per_url.select(*rk, url), runs, keys, url, window_ms, null_safe)
     pieces = join_on(lens, urls, [*keys, "start_ms", "w_start_ms"], how="left", null_safe=null_safe)
     return pieces.select(
         F.col("w_start_ms").cast("bigint"), *keys, F.col("start_ms").cast("bigint"),

@@ -66,8 +66,9 @@ def disorder_profile_job(spark: SparkSession, data_dir: str, n: int = PREFIX_LIN
     prof = _disorder(timed_lines(head)).where(F.col("count_disorder") > 0) \
         .select("ip", F.col("first_ts_s").alias("ts_s"), "count_disorder", "count")
     if show:
-        prof.orderBy("count_disorder", "ip").show(20, truncate=False)
-        prof.orderBy("count", "ip").show(20, truncate=False)
+        clients = max(1, prof.count())  # at most one per line read
+        prof.orderBy("count_disorder", "ip").show(clients, truncate=False)
+        prof.orderBy("count", "ip").show(clients, truncate=False)
     return prof
 
 

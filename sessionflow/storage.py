@@ -7,11 +7,10 @@ fresh temporary one, so tests and notebooks work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,7 +46,12 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_local_dir(path: str) -> str:
-    p = local_path(path)
-    os.makedirs(p, exist_ok=True)
-    return p
+def written_table(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written to the shared folder and read back with the same schema, also when it is empty.
+
+    Later steps then neither repeat its work nor depend on the executors that did it.
+    """
+    spark = frame.sparkSession
+    path = new_run_dir(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
