@@ -11,22 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionflow.storage import new_run_dir
+from sessionflow.storage import written_table as kept_table
+
+__all__ = ["hashed_words", "kept_table", "map_batches", "mixed", "small_batches", "table", "tokenizer_file"]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def kept_table(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` written to the shared checkpoint folder and read back, so that
-    later steps neither repeat its work nor depend on the executors that did it."""
-    spark = frame.sparkSession
-    path = new_run_dir(spark, name)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def small_batches(batch: pa.RecordBatch, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` with about ``limit`` bytes of text or one row each; no row is cut."""
     sizes = np.full(batch.num_rows, 64, dtype=np.int64)
