@@ -98,7 +98,10 @@ def test_one_more_shard_moves_few_slots(spark):
     moved = first.join(grown.select("v_slot", F.col("shard").alias("to")), "v_slot").where("shard <> to")
     loads = [r.n for r in grown.groupBy("shard").agg(F.sum("bytes").alias("n")).collect()]
     assert grown.first()["version"] == 2
-    assert len(loads) == 5 and max(loads) < 1.05 * min(loads)
+    fair, slot = sum(loads) / 5, totals.agg(F.max("bytes")).first()[0]
+    assert len(loads) == 5
+    assert max(loads) <= 1.01 * fair + slot
+    assert min(loads) >= fair - 4 * (0.01 * fair + slot)  # four shards may each keep the slack
     assert 0 < moved.count() < first.count() / 3
 
 
