@@ -1,34 +1,44 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Each distinct word of the corpus is encoded once: a fold of Spark's higher-order
-functions over the word's byte array merges, step by step, the neighbouring pair of the
-lowest rank, looked up in a literal map of all ranked pairs. Texts and words are dealt
-into parts by a hash of the document, so every part meets the words it needs, and no task
-holds more than its part. Decoding joins the byte pieces of a text's ids.
+Texts are dealt out once, packed, into parts of a bounded size, and each part lists its
+distinct words. A fold of Spark's higher-order functions over a distinct word's byte array
+merges, step by step, the neighbouring pair of the lowest rank, looked up in a literal
+table of all ranked pairs. The codes go back to the parts that hold their words. Decoding
+joins the byte pieces of a text's ids.
 
 A null text counts as an empty one: it has no ids, and decodes to no bytes. Repeated rows
-are encoded once each.
+are encoded once each. Words of more than ``LONG_WORD`` bytes, for which a fold would take
+the square of their length, are merged with a heap, to the same ids.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
+import heapq
 import json
+from collections import defaultdict
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.common import kept_table, map_batches, tokenizer_file
+from sessionflow.llm.common import map_batches, small_batches, tokenizer_file
 
 #: How a text is split before encoding.
 WORD = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Bytes of text in one part, about.
-PART_BYTES = 24 << 20
-BUCKETS = 1 << 15
+PART_BYTES = 32 << 20
+#: A word is encoded once for so many parts, which bounds the list of parts that wait for it.
+PARTS_TOGETHER = 4096
+LONG_WORD = 256  # a power of two
+#: Ranks are below 2 to the power of this.
+RANK_BITS = 20
+FREE = 1 << 50
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -49,71 +59,143 @@ def ranked_pairs(ranks: dict[bytes, int]) -> dict[tuple[int, int], int]:
     return pairs
 
 
-def encoded(word: Column, ranks: dict[bytes, int]) -> Column:
+def pair_table(pairs: dict[tuple[int, int], int]) -> tuple[list[int], list[int]]:
+    """The ranks of all pairs in one array: that of (a, b) stands, marked with a, at starts[a] + b.
+
+    Each a has its own start, chosen so that no two pairs share a place.
+    """
+    rows = defaultdict(dict)
+    for (a, b), rank in pairs.items():
+        rows[a][b] = a << RANK_BITS | rank
+    width = 1 + max(max(row) for row in rows.values())
+    slots = np.full(8 * len(pairs) + 2 * width, FREE, dtype=np.int64)
+    starts = np.full(1 + max(max(p) for p in pairs), len(slots), dtype=np.int64)
+    draw = np.random.default_rng(0)
+    for a, row in sorted(rows.items(), key=lambda item: -len(item[1])):
+        fits = ()
+        while not len(fits):
+            fits = draw.integers(0, len(slots) - width, 200)
+            for b in row:
+                fits = fits[slots[fits + b] == FREE]
+        starts[a] = fits[0]
+        slots[fits[0] + np.fromiter(row, np.int64)] = list(row.values())
+    return starts.tolist(), slots.tolist()
+
+
+def folded(word: Column, ranks: dict[bytes, int], pairs: dict[tuple[int, int], int]) -> Column:
     """The token ids of a binary ``word``."""
-    keys: list[list[int]] = [[] for _ in range(BUCKETS)]
-    merged: list[list[int]] = [[] for _ in range(BUCKETS)]
-    for (a, b), rank in ranked_pairs(ranks).items():
-        keys[(a * 40503 + b) % BUCKETS].append(a << 20 | b)
-        merged[(a * 40503 + b) % BUCKETS].append(rank)
     literal = lambda value, kind: F.from_json(F.lit(json.dumps(value)), kind)
-    key_map, rank_map = literal(keys, "array<array<bigint>>"), literal(merged, "array<array<int>>")
-    single = literal([ranks[bytes([b])] for b in range(256)], "array<int>")
-    named = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))
-
-    def rank_of(a: Column, b: Column) -> Column:
-        a = a.cast("bigint")
-        bucket = ((a * 40503 + b) % BUCKETS).cast("int")
-        place = F.array_position(F.get(key_map, bucket), a * (1 << 20) + b)
-        return F.get(F.get(rank_map, bucket), (place - 1).cast("int"))
+    starts, slots = (literal(value, "array<bigint>") for value in pair_table(pairs))
+    single = literal([ranks[bytes([b])] for b in range(256)], "array<bigint>")
 
     def merge(tokens: Column, _: Column) -> Column:
-        at = lambda i, low: F.concat(F.slice(tokens, F.lit(1), i - 1), F.array(low), F.slice(tokens, i + 2, F.size(tokens)))
-        pairs = F.zip_with(tokens, F.slice(tokens, F.lit(2), F.size(tokens)), rank_of)
-        return named(pairs, lambda r: named(F.array_min(r), lambda low: F.when(low.isNull(), tokens).otherwise(
-            named(F.array_position(r, low).cast("int"), lambda i: at(i, low)))))
+        """Rank and place of a pair stand in one number, so the smallest is the leftmost of the lowest rank."""
+        def ranked(a: Column, i: Column) -> Column:
+            rank = F.get(slots, F.get(starts, a) + F.get(tokens, i + 1)).bitwiseXOR(F.shiftleft(a, RANK_BITS))
+            return rank * LONG_WORD + i
+
+        def join(low: Column) -> Column:
+            i = low.bitwiseAND(LONG_WORD - 1).cast("int")
+            return F.when(low < LONG_WORD << RANK_BITS, F.concat(
+                F.slice(tokens, F.lit(1), i), F.array(F.shiftright(low, (LONG_WORD - 1).bit_length())),
+                F.slice(tokens, i + 3, F.lit(LONG_WORD)))).otherwise(tokens)
+
+        return F.get(F.transform(F.array(F.array_min(F.transform(tokens, ranked))), join), F.lit(0))
 
     start = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda c: F.get(single, F.ascii(c)))
     return F.aggregate(F.sequence(F.lit(2), F.greatest(F.lit(2), F.octet_length(word))), start, merge)
 
 
+def merged(ids: list[int], pairs: dict[tuple[int, int], int]) -> list[int]:
+    """``ids`` after all merges, lowest rank first and leftmost among equals."""
+    ids, end = [*ids], len(ids)
+    before, after = list(range(-1, end)), list(range(1, end + 1))
+    waiting = [(pairs[p], i, *p) for i, p in enumerate(zip(ids, ids[1:], strict=False)) if p in pairs]
+    heapq.heapify(waiting)
+    while waiting:
+        rank, i, a, b = heapq.heappop(waiting)
+        j = after[i]
+        if ids[i] != a or j == end or ids[j] != b:
+            continue  # one of the two has been merged since
+        ids[i], ids[j], after[i] = rank, -1, after[j]
+        before[after[j]] = i
+        for left, right in ((before[i], i), (i, after[i])):
+            if left >= 0 and right < end and (pair := (ids[left], ids[right])) in pairs:
+                heapq.heappush(waiting, (pairs[pair], left, *pair))
+    return [i for i in ids if i >= 0]
+
+
 def encode(docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken", tokenizer_dir: str | None = None,
            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: doc_id and ids, an array of token ids."""
     ranks = read_ranks(tokenizer_file(tokenizer, tokenizer_dir))
+    pairs = ranked_pairs(ranks)
+    single = [ranks[bytes([b])] for b in range(256)]
+    word = regex.compile(WORD)
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    part = F.pmod(F.xxhash64(F.col(id_col)), F.lit(max(1, -(-size // PART_BYTES))))
+    part = F.pmod(F.xxhash64(F.col(id_col), text), F.lit(max(1, -(-size // PART_BYTES))))
     texts = docs.select(part.alias("part"), F.col(id_col).alias("doc_id"), text.alias("text"))
-    word = regex.compile(WORD)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The documents of each part as compressed Arrow streams."""
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in (piece for whole in batches for piece in small_batches(whole, 32 << 20)):
+            parts = batch.column(0).to_numpy()
+            packed = []
+            for own in (found := np.unique(parts)):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, pa.schema([batch.schema.field(1), batch.schema.field(2)]), options=options) as out:
+                    out.write_batch(batch.select([1, 2]).take(pa.array(np.flatnonzero(parts == own))))
+                packed.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(packed, pa.binary())], ["part", "packed"])
+
+    def unpacked(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        for packed in table["packed"]:
+            yield from pa.ipc.open_stream(packed.as_buffer())
 
     def words_in(table: pa.Table) -> pa.Table:
         found: set[str] = set()
-        for t in table["text"]:
-            found.update(word.findall(t.as_py()))
-        first = table["part"][0].as_py()
-        return pa.table({"part": pa.array([first] * len(found), pa.int64()), "word": pa.array(found, pa.string())})
-
-    used = kept_table(texts.groupBy("part").applyInArrow(words_in, "part bigint, word string"), "part-words")
-    codes = kept_table(used.select("word").distinct().withColumn("ids", encoded(F.col("word").cast("binary"), ranks)),
-                       "word-codes")
-
-    def assemble(table: pa.Table, codes: pa.Table) -> pa.Table:
-        ids = dict(zip(codes["word"].to_pylist(), codes["ids"].to_pylist(), strict=True))
-        rows = [[i for w in word.findall(t.as_py()) for i in ids[w]] for t in table["text"]]
-        return pa.table({"doc_id": table["doc_id"], "ids": pa.array(rows, pa.list_(pa.int32()))})
-
-    return (texts.groupBy("part").cogroup(used.join(codes, "word").groupBy("part"))
-            .applyInArrow(assemble, "doc_id bigint, ids array<int>"))
+        for batch in unpacked(table):
+            for value in batch.column(1):
+                found.update(word.findall(value.as_py()))
+        held = [w.encode() for w in found]
+        long = [merged([single[b] for b in w], pairs) if len(w) > LONG_WORD else None for w in held]
+        return pa.table({"part": pa.array([table["part"][0].as_py()] * len(held), pa.int64()),
+                         "word": pa.array(held, pa.binary()), "long": pa.array(long, pa.list_(pa.int64()))})
+
+    def put_codes(table: pa.Table, codes: pa.Table) -> pa.Table:
+        places = {w.decode(): i for i, w in enumerate(codes["word"].to_pylist())}
+        ids = codes["ids"].combine_chunks() if len(codes) else pa.array([], pa.list_(pa.int32()))
+        done = []
+        for batch in unpacked(table):
+            for doc_id, value in zip(*batch.columns, strict=True):
+                found = word.findall(value.as_py())
+                own = ids.take(pa.array(np.fromiter(map(places.__getitem__, found), np.int32, len(found)))).flatten()
+                done.append(pa.table({"doc_id": pa.array([doc_id.as_py()], pa.int64()),
+                                      "ids": pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own)}))
+        return pa.concat_tables(done).combine_chunks()
+
+    dealt = texts.mapInArrow(pack, "part bigint, packed binary")
+    used = dealt.groupBy("part").applyInArrow(words_in, "part bigint, word binary, long array<bigint>")
+    short = F.when(F.octet_length("word") <= LONG_WORD, F.col("word")).otherwise(F.lit(b""))
+    codes = (used.groupBy("word", F.floor(F.col("part") / PARTS_TOGETHER).alias("together"))
+             .agg(F.collect_list("part").alias("parts"), F.first("long").alias("long"))
+             .select("parts", "word", F.coalesce("long", folded(short, ranks, pairs)).cast("array<int>").alias("ids"))
+             .select(F.explode("parts").alias("part"), "word", "ids"))
+    return dealt.groupBy("part").cogroup(codes.groupBy("part")).applyInArrow(put_codes, "doc_id bigint, ids array<int>")
 
 
 def decode(encoded_docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken",
            tokenizer_dir: str | None = None) -> DataFrame:
     """``encoded_docs`` (doc_id, ids) with ``decoded``, the bytes that the ids stand for."""
     pieces = {rank: token for token, rank in read_ranks(tokenizer_file(tokenizer, tokenizer_dir)).items()}
+    by_rank = pa.array([pieces.get(rank) for rank in range(max(pieces) + 1)], pa.binary())
 
     def work(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch.column(0), "ids": batch.column(1),
-                "decoded": [b"".join(map(pieces.__getitem__, ids)) for ids in batch.column(1).to_pylist()]}
+        joined = []
+        for row in batch.column(1):
+            joined.append(pc.binary_join(pa.ListArray.from_arrays([0, len(row.values)], by_rank.take(row.values)), b"")[0].as_py())
+        return {"doc_id": batch.column(0), "ids": batch.column(1), "decoded": joined}
 
     return map_batches(encoded_docs.select("doc_id", "ids"), work, "doc_id bigint, ids array<int>, decoded binary")

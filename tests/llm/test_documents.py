@@ -125,9 +125,8 @@ def test_byte_pairs(docs, texts):
     ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    short = docs.where(F.coalesce(F.length("text"), F.lit(0)) < 20_000)  # one huge word takes minutes
-    got = {r.doc_id: r for r in byte_pairs.decode(byte_pairs.encode(short)).collect()}
-    assert len(got) == short.count()
+    got = {r.doc_id: r for r in byte_pairs.decode(byte_pairs.encode(docs)).collect()}
+    assert len(got) == len(texts)
     for i, r in got.items():
         assert r.ids == library.encode_ordinary(texts[i] or "") and bytes(r.decoded) == (texts[i] or "").encode()
 
