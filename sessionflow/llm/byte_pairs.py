@@ -125,6 +125,55 @@ def merged(ids: list[int], pairs: dict[tuple[int, int], int]) -> list[int]:
     return [i for i in ids if i >= 0]
 
 
+def by_part(batches: Iterator[pa.RecordBatch], limit: int = 16 << 20) -> Iterator[tuple]:
+    """Rows in runs of about ``limit`` bytes, each run ordered by its first column, the part:
+    the parts in it, where their rows start and end, and the other columns."""
+    def ordered(held: list[pa.RecordBatch]) -> tuple:
+        run = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        order = np.argsort(run.column(0).to_numpy(), kind="stable")
+        run = run.take(pa.array(order))
+        parts, starts = np.unique(run.column(0).to_numpy(), return_index=True)
+        return parts, starts, [*starts[1:], run.num_rows], run.select(range(1, run.num_columns))
+
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in (piece for whole in batches for piece in small_batches(whole, limit)):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield ordered(held)
+            held, size = [], 0
+    if sum(batch.num_rows for batch in held):
+        yield ordered(held)
+
+
+def packed_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each part and their ids, compressed: how many words, where each word and
+    each word's ids end, the ids and the words' bytes."""
+    for parts, starts, ends, batch in by_part(batches):
+        sizes, packed = [], []
+        for start, end in zip(starts, ends, strict=True):
+            words, ids = batch.column(0).slice(start, end - start), batch.column(1).slice(start, end - start)
+            numbers = [[len(words)], np.cumsum(pc.binary_length(words)), np.cumsum(pc.list_value_length(ids)), ids.flatten()]
+            plain = np.concatenate(numbers).astype(np.int32).tobytes() + "".join(words.to_pylist()).encode()
+            sizes.append(len(plain))
+            packed.append(pa.compress(plain, "zstd", asbytes=True))
+        yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(sizes, pa.int32()), pa.array(packed, pa.binary())],
+                                         ["part", "size", "packed"])
+
+
+def unpacked_codes(packed: bytes, size: int) -> tuple[pa.Array, pa.Array]:
+    """Words and their lists of ids, as :func:`packed_codes` took them."""
+    plain = pa.decompress(packed, size, "zstd")
+    n = int(np.frombuffer(plain, np.int32, 1)[0])
+    word_ends, id_ends = np.frombuffer(plain, np.int32, 2 * n, 4).reshape(2, n)
+    ids = np.frombuffer(plain, np.int32, id_ends[-1], 4 + 8 * n)
+    offsets = lambda ends: pa.array(np.concatenate([[0], ends]).astype(np.int32))
+    text = plain.slice(4 + 8 * n + 4 * len(ids))
+    return (pa.StringArray.from_buffers(n, offsets(word_ends).buffers()[1], text),
+            pa.ListArray.from_arrays(offsets(id_ends), pa.array(ids)))
+
+
 def encode(docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken", tokenizer_dir: str | None = None,
            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: doc_id and ids, an array of token ids."""
@@ -139,20 +188,20 @@ def encode(docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken", tokenizer_
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The documents of each part as compressed Arrow streams."""
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
-        for batch in (piece for whole in batches for piece in small_batches(whole, 32 << 20)):
-            parts = batch.column(0).to_numpy()
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+        for parts, starts, ends, batch in by_part(batches):
             packed = []
-            for own in (found := np.unique(parts)):
+            for start, end in zip(starts, ends, strict=True):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, pa.schema([batch.schema.field(1), batch.schema.field(2)]), options=options) as out:
-                    out.write_batch(batch.select([1, 2]).take(pa.array(np.flatnonzero(parts == own))))
+                with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
+                    out.write_batch(batch.slice(start, end - start))
                 packed.append(sink.getvalue().to_pybytes())
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(packed, pa.binary())], ["part", "packed"])
+            yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(packed, pa.binary())], ["part", "packed"])
 
     def unpacked(table: pa.Table) -> Iterator[pa.RecordBatch]:
         for packed in table["packed"]:
-            yield from pa.ipc.open_stream(packed.as_buffer())
+            for batch in pa.ipc.open_stream(packed.as_buffer()):
+                yield from small_batches(batch)
 
     def words_in(table: pa.Table) -> pa.Table:
         found: set[str] = set()
@@ -165,16 +214,20 @@ def encode(docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken", tokenizer_
                          "word": pa.array(held, pa.binary()), "long": pa.array(long, pa.list_(pa.int64()))})
 
     def put_codes(table: pa.Table, codes: pa.Table) -> pa.Table:
-        places = {w.decode(): i for i, w in enumerate(codes["word"].to_pylist())}
-        ids = codes["ids"].combine_chunks() if len(codes) else pa.array([], pa.list_(pa.int32()))
-        done = []
+        places: dict[str, int] = {}
+        held = [pa.array([], pa.list_(pa.int32()))]
+        for row in codes.select(["packed", "size"]).to_pylist():
+            words, ids = unpacked_codes(row["packed"], row["size"])
+            places.update(zip(words.to_pylist(), range(len(places), len(places) + len(words)), strict=True))
+            held.append(ids)
+        ids, done = pa.concat_arrays(held), []
         for batch in unpacked(table):
-            for doc_id, value in zip(*batch.columns, strict=True):
-                found = word.findall(value.as_py())
-                own = ids.take(pa.array(np.fromiter(map(places.__getitem__, found), np.int32, len(found)))).flatten()
-                done.append(pa.table({"doc_id": pa.array([doc_id.as_py()], pa.int64()),
-                                      "ids": pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own)}))
-        return pa.concat_tables(done).combine_chunks()
+            found = [word.findall(value) for value in batch.column(1).to_pylist()]
+            own = ids.take(pa.array(np.array([places[w] for words in found for w in words], dtype=np.int64)))
+            ends = own.offsets.to_numpy()[np.cumsum([0, *map(len, found)])]
+            done.append(pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), own.values)], ["doc_id", "ids"]))
+        return pa.Table.from_batches(done)
 
     dealt = texts.mapInArrow(pack, "part bigint, packed binary")
     used = dealt.groupBy("part").applyInArrow(words_in, "part bigint, word binary, long array<bigint>")
@@ -182,7 +235,8 @@ def encode(docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken", tokenizer_
     codes = (used.groupBy("word", F.floor(F.col("part") / PARTS_TOGETHER).alias("together"))
              .agg(F.collect_list("part").alias("parts"), F.first("long").alias("long"))
              .select("parts", "word", F.coalesce("long", folded(short, ranks, pairs)).cast("array<int>").alias("ids"))
-             .select(F.explode("parts").alias("part"), "word", "ids"))
+             .select(F.explode("parts").alias("part"), F.col("word").cast("string").alias("word"), "ids")
+             .mapInArrow(packed_codes, "part bigint, size int, packed binary"))
     return dealt.groupBy("part").cogroup(codes.groupBy("part")).applyInArrow(put_codes, "doc_id bigint, ids array<int>")
 
 

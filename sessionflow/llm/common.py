@@ -21,11 +21,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def small_batches(batch: pa.RecordBatch, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with about ``limit`` bytes of text or one row each; no row is cut."""
+    """Slices of ``batch`` with about ``limit`` bytes of text and lists or one row each; no row is cut."""
     sizes = np.full(batch.num_rows, 64, dtype=np.int64)
     for column in batch.columns:
         if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
             sizes += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+        elif pa.types.is_list(column.type):
+            sizes += 8 * pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes) // limit
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for a, b in zip(starts, [*starts[1:], batch.num_rows], strict=True):
