@@ -16,8 +16,10 @@ from __future__ import annotations
 import base64
 import heapq
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,16 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.common import map_batches, small_batches, tokenizer_file
+from sessionflow.llm.common import small_batches, tokenizer_file
 
 #: How a text is split before encoding.
 WORD = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: Unicode's white space.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: White space and what follows it up to the next. No word crosses the edge of such a stretch,
+#: so a text splits into the words of its stretches, and each distinct one is split only once.
+STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Bytes of text in one part, about.
 PART_BYTES = 32 << 20
 #: A word is encoded once for so many parts, which bounds the list of parts that wait for it.
@@ -82,9 +89,12 @@ def pair_table(pairs: dict[tuple[int, int], int]) -> tuple[list[int], list[int]]
     return starts.tolist(), slots.tolist()
 
 
+def literal(value: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def folded(word: Column, ranks: dict[bytes, int], pairs: dict[tuple[int, int], int]) -> Column:
     """The token ids of a binary ``word``."""
-    literal = lambda value, kind: F.from_json(F.lit(json.dumps(value)), kind)
     starts, slots = (literal(value, "array<bigint>") for value in pair_table(pairs))
     single = literal([ranks[bytes([b])] for b in range(256)], "array<bigint>")
 
@@ -174,6 +184,20 @@ def unpacked_codes(packed: bytes, size: int) -> tuple[pa.Array, pa.Array]:
             pa.ListArray.from_arrays(offsets(id_ends), pa.array(ids)))
 
 
+def distinct_words(stretches: set[str], word: regex.Pattern) -> set[str]:
+    """The words of all ``stretches``. Those from a blank to a visible character split alike when
+    joined, which takes one call for all of them."""
+    whole = {s for s in stretches if s[0] == " " and not s[-1].isspace()}
+    return set(word.findall("".join(whole))).union(*map(word.findall, stretches - whole))
+
+
+def joined_lists(lists: pa.ListArray, places: list[list[int]]) -> pa.ListArray:
+    """For each entry of ``places``, the ``lists`` at these places as one."""
+    own = lists.take(pa.array(np.fromiter(chain.from_iterable(places), np.int32)))
+    ends = np.cumsum([0, *map(len, places)])
+    return pa.ListArray.from_arrays(pa.array(own.offsets.to_numpy()[ends]), own.values)
+
+
 def encode(docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken", tokenizer_dir: str | None = None,
            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: doc_id and ids, an array of token ids."""
@@ -201,13 +225,14 @@ def encode(docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken", tokenizer_
     def unpacked(table: pa.Table) -> Iterator[pa.RecordBatch]:
         for packed in table["packed"]:
             for batch in pa.ipc.open_stream(packed.as_buffer()):
-                yield from small_batches(batch)
+                yield from small_batches(batch, 1 << 20)
 
     def words_in(table: pa.Table) -> pa.Table:
-        found: set[str] = set()
+        stretches: set[str] = set()
         for batch in unpacked(table):
             for value in batch.column(1):
-                found.update(word.findall(value.as_py()))
+                stretches.update(STRETCH.findall(value.as_py()))
+        found = distinct_words(stretches, word)
         held = [w.encode() for w in found]
         long = [merged([single[b] for b in w], pairs) if len(w) > LONG_WORD else None for w in held]
         return pa.table({"part": pa.array([table["part"][0].as_py()] * len(held), pa.int64()),
@@ -220,13 +245,20 @@ def encode(docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken", tokenizer_
             words, ids = unpacked_codes(row["packed"], row["size"])
             places.update(zip(words.to_pylist(), range(len(places), len(places) + len(words)), strict=True))
             held.append(ids)
-        ids, done = pa.concat_arrays(held), []
+        ids = pa.concat_arrays(held)
+        numbered: dict[str, int] = defaultdict(count().__next__)
+        texts_as_numbers = []
         for batch in unpacked(table):
-            found = [word.findall(value) for value in batch.column(1).to_pylist()]
-            own = ids.take(pa.array(np.array([places[w] for words in found for w in words], dtype=np.int64)))
-            ends = own.offsets.to_numpy()[np.cumsum([0, *map(len, found)])]
+            found = [STRETCH.findall(value) for value in batch.column(1).to_pylist()]
+            ends = np.cumsum([0, *map(len, found)])
+            numbers = np.fromiter(map(numbered.__getitem__, chain.from_iterable(found)), np.int32, ends[-1])
+            texts_as_numbers.append((batch.column(0), ends, numbers))
+        ids = joined_lists(ids, [[places[s]] if s in places else [places[w] for w in word.findall(s)] for s in numbered])
+        done = []
+        for doc_ids, ends, numbers in texts_as_numbers:
+            own = ids.take(pa.array(numbers))
             done.append(pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), own.values)], ["doc_id", "ids"]))
+                [doc_ids, pa.ListArray.from_arrays(pa.array(own.offsets.to_numpy()[ends]), own.values)], ["doc_id", "ids"]))
         return pa.Table.from_batches(done)
 
     dealt = texts.mapInArrow(pack, "part bigint, packed binary")
@@ -242,14 +274,12 @@ def encode(docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken", tokenizer_
 
 def decode(encoded_docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken",
            tokenizer_dir: str | None = None) -> DataFrame:
-    """``encoded_docs`` (doc_id, ids) with ``decoded``, the bytes that the ids stand for."""
-    pieces = {rank: token for token, rank in read_ranks(tokenizer_file(tokenizer, tokenizer_dir)).items()}
-    by_rank = pa.array([pieces.get(rank) for rank in range(max(pieces) + 1)], pa.binary())
-
-    def work(batch: pa.RecordBatch) -> dict:
-        joined = []
-        for row in batch.column(1):
-            joined.append(pc.binary_join(pa.ListArray.from_arrays([0, len(row.values)], by_rank.take(row.values)), b"")[0].as_py())
-        return {"doc_id": batch.column(0), "ids": batch.column(1), "decoded": joined}
+    """``encoded_docs`` (doc_id, ids) with ``decoded``, the bytes that the ids stand for.
 
-    return map_batches(encoded_docs.select("doc_id", "ids"), work, "doc_id bigint, ids array<int>, decoded binary")
+    Pieces are joined as Latin-1 text, where each character is one byte. Ids that the
+    vocabulary lacks stand for no bytes.
+    """
+    pieces = {rank: token for token, rank in read_ranks(tokenizer_file(tokenizer, tokenizer_dir)).items()}
+    by_rank = literal([pieces.get(rank, b"").decode("latin-1") for rank in range(max(pieces) + 1)], "array<string>")
+    joined = F.array_join(F.transform("ids", lambda i: F.get(by_rank, i)), "")
+    return encoded_docs.select("doc_id", "ids", F.encode(joined, "ISO-8859-1").alias("decoded"))

@@ -76,7 +76,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from them."""
-    ids: Column = F.array_join(F.transform("ids", lambda i: i.cast("string")), " ")
+    ids: Column = F.array_join(F.col("ids").cast("array<string>"), " ")
     both = byte_pairs.decode(byte_pairs.encode(table(spark, data_dir, "documents")))
     return both.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
