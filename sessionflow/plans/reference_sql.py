@@ -258,6 +258,14 @@ SELECT CAST(gap // 60000 AS BIGINT) AS gap_min, CAST(count(*) AS BIGINT) AS n_ga
        CAST(count(DISTINCT ip) AS BIGINT) AS n_ips
 FROM g WHERE gap IS NOT NULL GROUP BY 1"""
 
+PAGE_FLOW_SQL = f"""WITH {_PARSED},
+once AS (SELECT ip, ts_ms, url, min(line_seq) AS seq FROM parsed WHERE ok GROUP BY value, ip, ts_ms, url),
+steps AS (SELECT ip, url AS to_url, lag(url) OVER w AS from_url, ts_ms - lag(ts_ms) OVER w AS gap
+          FROM once WINDOW w AS (PARTITION BY ip ORDER BY ts_ms, seq, url))
+SELECT from_url, to_url, CAST(count(*) AS BIGINT) AS n_moves, CAST(count(DISTINCT ip) AS BIGINT) AS n_ips,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_url) AS share
+FROM steps WHERE gap <= 900000 GROUP BY from_url, to_url"""
+
 LOG_AVERAGE_SQL = f"""{_LOG_PIECES}
 SELECT w_start_ms, CAST(sum(len_ms) // count(*) AS BIGINT) AS avg_len_ms FROM pieces GROUP BY w_start_ms"""
 
@@ -447,6 +455,7 @@ BY_QUERY = {
     "session_entry_exit_pages": SESSION_ENTRY_EXIT_SQL,
     "concurrent_sessions_per_minute": CONCURRENT_SESSIONS_SQL,
     "inter_request_gap_histogram": GAP_HISTOGRAM_SQL,
+    "page_flow": PAGE_FLOW_SQL,
     "log_sessions_job": LOG_SESSION_PIECES_SQL,
     "log_average_job": LOG_AVERAGE_SQL,
     "log_engaged_job": LOG_ENGAGED_SQL,

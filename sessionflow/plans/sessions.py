@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionflow.functions.logline import parse_log_lines
 from sessionflow.operators import metrics, ordered
 from sessionflow.operators.sessions import (GAP_MS, MIN_LEN_MS, WINDOW_MS, gap_sessions, mark_requests,
                                              session_pieces, stitched_runs)
 from sessionflow import storage
-from sessionflow.plans import common
+from sessionflow.plans import common, parsing
 from sessionflow.sources import tables
 
 # Client address of the proxy that forwards a tenth of the shop's traffic.
@@ -185,6 +186,28 @@ def inter_request_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame
                                          F.count(F.lit(1)).cast("bigint").alias("n_ips"))
 
 
+def page_flow(spark: SparkSession, data_dir: str, gap_ms: int = GAP_MS) -> DataFrame:
+    """Moves from one URL to a client's next one within ``gap_ms``, with each move's share of its URL.
+
+    Lines delivered again count once. A client's requests are ordered minute by minute, so a busy
+    client is spread over many groups; moves across minutes come from the last request of one
+    active minute and the first of the next.
+    """
+    lines = parse_log_lines(parsing.dedup_redelivered_lines(spark, data_dir)).where("ok")
+    reqs = lines.select("ip", F.floor(F.col("ts_ms") / 60000).alias("_mb"), F.struct("ts_ms", "line_seq", "url").alias("_to"))
+    minutes = reqs.groupBy("ip", "_mb").agg(F.min("_to").alias("_to"), F.max("_to").alias("_last"))
+    inside = reqs.withColumn("_from", F.lag("_to").over(Window.partitionBy("ip", "_mb").orderBy("_to")))
+    across = minutes.withColumn("_from", F.lag("_last").over(Window.partitionBy("ip").orderBy("_mb")))
+    moves = (inside.select("ip", "_from", "_to").unionByName(across.select("ip", "_from", "_to"))
+             .where(F.col("_to.ts_ms") - F.col("_from.ts_ms") <= gap_ms)
+             .groupBy(F.col("_from.url").alias("from_url"), F.col("_to.url").alias("to_url"), "ip")
+             .agg(F.count(F.lit(1)).alias("_n")))
+    pairs = moves.groupBy("from_url", "to_url").agg(F.sum("_n").alias("n_moves"), F.count(F.lit(1)).alias("n_ips"))
+    starts = moves.groupBy("from_url").agg(F.sum("_n").alias("_all"))
+    return pairs.join(starts, "from_url").select("from_url", "to_url", "n_moves", "n_ips",
+                                                 (F.col("n_moves") / F.col("_all")).alias("share"))
+
+
 # ---------------------------------------------------------------- balancer records
 
 def request_table_sessions(spark: SparkSession, data_dir: str, gap_ms: int = GAP_MS,
