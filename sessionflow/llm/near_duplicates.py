@@ -9,8 +9,11 @@ sets decide.
 Documents with equal sets form one class and enter the search once. In a small
 bucket all members are compared. In a larger one each member is compared with the
 bucket's most central member, the one that shares most with others overall, and where
-members stay apart, with further ones, until a round finds no new link. So the work
-stays in proportion to the rows, however large a group of copies is.
+members stay apart, with further ones, until a round finds no new link. This joins large
+groups of copies at a cost in proportion to their rows. Then all members of a bucket
+that are still in different groups are compared, each with each, so no pair of a bucket
+that could join two groups stays untried. Only that last step can grow with the square of
+a bucket: where very many documents are alike, but not alike enough to be linked.
 
 Defined results: a null or empty text has an empty set and is linked with nothing;
 with fewer than five words the whole sequence is the only shingle; repeated rows with
@@ -34,6 +37,8 @@ BASE = 1.02
 TOP = 2047
 #: Buckets up to this size have all their pairs compared.
 SMALL = 8
+#: A larger bucket's last pairs are dealt out in slices of about so many.
+SLICE_PAIRS = 100_000
 #: A pair is dropped unread only if its sketches are exp(16) times likelier under some lower similarity.
 DOUBT = 16.0
 
@@ -180,6 +185,26 @@ def ordered_pairs(pairs: DataFrame) -> DataFrame:
             .filter("a < b").distinct())
 
 
+def pairs_apart(placed: DataFrame) -> DataFrame:
+    """All pairs (a, b) of ``placed`` (band, doc_id, root) that share a band, but not the root.
+
+    Members outside a band's largest group meet all others. They are dealt out in slices, so
+    that no large band is the work of one task.
+    """
+    groups = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
+    bands = (groups.groupBy("band").agg(F.sum("n").alias("members"), F.max(F.struct("n", "root")).alias("largest"))
+             .filter("largest.n < members")
+             .select("band", F.col("largest.root").alias("main"),
+                     F.ceil(F.col("members") * (F.col("members") - F.col("largest.n")) / SLICE_PAIRS).alias("slices")))
+    members = kept_table(placed.join(bands, "band"), "bands-apart")
+    outside = members.filter("root <> main").select(
+        "band", F.pmod(F.xxhash64("doc_id"), "slices").alias("slice"), F.col("doc_id").alias("a"), F.col("root").alias("root_a"))
+    others = members.select("band", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"),
+                            F.col("doc_id").alias("b"), F.col("root").alias("root_b"), "main")
+    return (outside.join(others, ["band", "slice"])
+            .filter("root_a <> root_b and (root_b = main or a < b)").select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (the smallest doc_id linked to it, directly or
@@ -222,6 +247,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
             break
         tried, links = tried.union(fresh), links.union(new)
 
+    rest = kept_table(ordered_pairs(pairs_apart(placed)).join(tried.union(fresh), ["a", "b"], "left_anti"), "pairs")
+    new = confirmed(rest, sketches, docs, percent)
+    if not new.isEmpty():
+        roots = components(links.union(new))
+
     members = (sketches.select("doc_id", *digest).join(classes, digest, "left")
                .join(roots.withColumnRenamed("node", "first"), "first", "left"))
     component = F.coalesce("root", "first", "doc_id")

@@ -80,6 +80,24 @@ def test_near_duplicates(docs, texts):
         i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_in_a_large_group_of_others(spark):
+    """Made-up copies of one template, 84 % alike and so not linked, but for four pairs that share a changed word.
+
+    Any two copies have at most one of their nine changed places in common.
+    """
+    template = [f"w{i}" for i in range(5 * 9 * 23 + 4)]
+    rows = []
+    for i in range(200):
+        words = list(template)
+        for x in range(9):
+            place = (i // 23 * x + i) % 23
+            twins = i % 23 == 0 and x == 0 and i // 23 < 8
+            words[5 * (23 * x + place) + 4] = f"twin{i // 46}" if twins else f"c{i}x{x}"
+        rows.append((i, " ".join(words)))
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got if r.doc_id != r.component_id} == {23: 0, 69: 46, 115: 92, 161: 138}
+
+
 def test_sharding(spark, docs):
     sized = sharding.measured(docs, slots=64)
     first = sharding.edited_map(sharding.slot_totals(sized), 4).persist()
