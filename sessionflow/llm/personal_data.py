@@ -28,6 +28,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters in a bank account of each country.
+IBAN_LENGTHS = {country: int(length) for length, countries in (part.split(":") for part in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA "
+    "23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM "
+    "28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU").split())
+    for country in countries.split(",")}
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 NOT_DIGIT = re.compile(r"[^0-9]+")
@@ -89,6 +95,21 @@ def numbers(text: str, pattern: re.Pattern, least: int, most: int, confirm=None)
     return found
 
 
+def accounts(text: str) -> list[tuple[int, int]]:
+    """Bank accounts, cut to their country's length where the pattern also took words that follow."""
+    found, m = [], IBAN.search(text)
+    while m:
+        end = m.start()
+        for _ in range(IBAN_LENGTHS.get(m[0][:2], 0)):
+            end += 1 + (text[end:end + 1] == " ")
+        cut = m.start() < end < m.end() and not text[end].isalnum()
+        end = next((e for e in ([end] if cut else []) + [m.end()] if mod97(text[m.start():e].replace(" ", ""))), None)
+        if end:
+            found.append((m.start(), end))
+        m = IBAN.search(text, end or m.start() + 1)
+    return found
+
+
 def score(kind: str, text: str, start: int, end: int) -> float:
     """The kind's starting score, raised or lowered by the words around the span."""
     around = f"{text[max(0, start - NEAR):start]} {text[end:end + NEAR]}".lower()
@@ -110,11 +131,13 @@ def spans_of(text: str | None, min_score: float = 0.5) -> list[tuple[str, int, i
     }
     spans = [(kind, a, b, score(kind, text, a, b)) for kind in BASE_KINDS for a, b in found[kind]]
     taken = [(a, b) for _, a, b, _ in spans]
-    for kind, pattern in zip(EXTRA_KINDS, (IBAN, NATIONAL_ID, LOCAL_PHONE), strict=True):
-        for m in pattern.finditer(text):
-            a, b = m.span()
-            if kind == "iban" and not mod97(m[0].replace(" ", "")):
-                continue
+    found = {
+        "iban": accounts(text),
+        "national_id": [m.span() for m in NATIONAL_ID.finditer(text)],
+        "local_phone": [m.span() for m in LOCAL_PHONE.finditer(text)],
+    }
+    for kind in EXTRA_KINDS:
+        for a, b in found[kind]:
             value = score(kind, text, a, b)
             if value >= min_score and not any(a < y and x < b for x, y in taken):
                 spans.append((kind, a, b, value))

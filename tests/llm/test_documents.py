@@ -44,6 +44,8 @@ def test_personal_data(spark):
     found = {(k, text[a:b]) for k, a, b, _ in personal_data.spans_of(text)}
     assert found == {("email", "a.b@c.example.org"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"),
                      ("phone", "+1 (555) 010-9999"), ("local_phone", "555-010-1234"), ("iban", "GB82 WEST 1234 5698 7654 32")}
+    assert personal_data.masked("pay BE68 5390 0754 7034 BIC or AB12 BE68 5390 0754 7034 ES91 2100 0418 4502 0005 1332 NOW") == (
+        "pay <IBAN> BIC or AB12 <IBAN> <IBAN> NOW")
     assert personal_data.masked("to a@b.cd, thanks") == "to <EMAIL>, thanks"
     assert personal_data.spans_of(None) == personal_data.spans_of("") == []
     long = "a" * 300_000 + "@" + "1" * 300_000
