@@ -31,8 +31,7 @@ from sessionflow.llm.common import hashed_words, kept_table, map_batches, mixed
 from sessionflow.llm.graph import components
 
 WORDS = 5
-BANDS, BAND_REGISTERS = 36, 7
-REGISTERS = BANDS * BAND_REGISTERS
+REGISTERS = 252
 BASE = 1.02
 TOP = 2047
 #: Buckets up to this size have all their pairs compared.
@@ -91,16 +90,24 @@ def sketched(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.clip(value, 0, TOP).astype(np.uint16).reshape(-1, REGISTERS)
 
 
-def band_keys(registers: np.ndarray) -> np.ndarray:
-    parts = registers.reshape(len(registers), BANDS, BAND_REGISTERS).astype(np.uint64)
-    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(registers), 1))
-    for i in range(BAND_REGISTERS):
+def band_width(percent: int) -> int:
+    """Registers in a band, so few that a pair of that similarity misses all bands once in 100,000 times at most."""
+    return next((n for n in range(7, 1, -1) if (1 - (percent / 100) ** n) ** (REGISTERS // n) <= 1e-5), 1)
+
+
+def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
+    bands = REGISTERS // width
+    parts = registers[:, :bands * width].reshape(len(registers), bands, width).astype(np.uint64)
+    keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(registers), 1))
+    for i in range(width):
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, i])
     return keys.view(np.int64)
 
 
-def sketch(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: doc_id, n_shingles, a 128-bit digest of its set, registers and band keys."""
+def sketch(docs: DataFrame, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document: doc_id, n_shingles, a 128-bit digest of its set, registers and keys of bands fit for ``percent``."""
+    width = band_width(percent)
+
     def work(batch: pa.RecordBatch) -> dict:
         shingles, sizes = shingle_sets(batch.column(1).to_pylist())
         registers = sketched(shingles, sizes)
@@ -111,7 +118,7 @@ def sketch(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
             digests.append((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64))
         return {"doc_id": batch.column(0), "n_shingles": sizes, "set_1": digests[0], "set_2": digests[1],
                 "registers": [r.tobytes() if n else None for r, n in zip(registers, sizes, strict=True)],
-                "bands": [k if n else None for k, n in zip(band_keys(registers), sizes, strict=True)]}
+                "bands": [k if n else None for k, n in zip(band_keys(registers, width), sizes, strict=True)]}
 
     return map_batches(docs.select(id_col, text_col), work,
                        "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, "
@@ -210,7 +217,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     """Per document: doc_id, n_shingles, component_id (the smallest doc_id linked to it, directly or
     through others, itself included) and kept (whether it is that document)."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = kept_table(sketch(docs), "sketches")
+    sketches = kept_table(sketch(docs, percent), "sketches")
     digest = ["set_1", "set_2", "n_shingles"]
     classes = kept_table(sketches.filter("n_shingles > 0").groupBy(*digest)
                          .agg(F.min("doc_id").alias("first")), "set-classes")

@@ -200,6 +200,14 @@ def test_empty_tables(spark, docs):
         assert result.count() == 0
 
 
+def test_pipeline_drops_copies_of_80_percent(spark):
+    """Made-up texts of 101 shingles, 82 % alike."""
+    words = [f"w{i}" for i in range(105)]
+    near = [f"c{i}" if i in (30, 60) else word for i, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near))], "doc_id bigint, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()] == [1]
+
+
 def test_pipeline_on_odd_tables(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/odd")
     assert packed.count() > 0
