@@ -1,27 +1,40 @@
 """Prepares a folder of documents for training: judge, remove near copies, mask, pack.
 
 Each stage reads the documents that the one before it kept. ``run`` writes every stage's
-result to the shared checkpoint folder and returns the packed sequences.
+result to the shared checkpoint folder and returns the packed sequences. Decisions are carried
+by ``row_id``, so rows without a doc_id or with a repeated one are judged each by itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionflow.llm import near_duplicates, packing, personal_data, quality
 from sessionflow.llm.common import kept_table, table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_id`` that no other row has, written so that every later read finds the same one."""
+    if "row_id" in docs.columns:
+        return docs
+    return kept_table(docs.withColumn("row_id", F.monotonically_increasing_id()), "documents")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    judged = quality.judge(docs, table(spark, sf_dir, "labels"))
-    return docs.join(judged.filter("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    docs = numbered(docs)
+    judged = quality.judge(docs, table(spark, sf_dir, "labels"), id_col="row_id")
+    return docs.join(judged.filter("kept").select(F.col("doc_id").alias("row_id")), "row_id", "left_semi")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    groups = near_duplicates.near_duplicates(docs, percent=80)
-    return docs.join(groups.filter("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document of each group of near copies: the one with the smallest doc_id."""
+    docs = numbered(docs)
+    groups = near_duplicates.near_duplicates(docs, percent=80, id_col="row_id").withColumnRenamed("doc_id", "row_id")
+    firsts = (groups.join(docs.select("row_id", "doc_id"), "row_id").groupBy("component_id")
+              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first")))
+    return docs.join(firsts.select("first.row_id"), "row_id", "left_semi")
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -132,10 +132,12 @@ def site_rates(scored: DataFrame, evidence: str) -> DataFrame:
 
 
 def judge(docs: DataFrame, labels: DataFrame, good: str = "quality", bad: str = "toxic",
-          host_col: str = "source", path_col: str = "lang", rows: int = FIT_ROWS) -> DataFrame:
+          host_col: str = "source", path_col: str = "lang", rows: int = FIT_ROWS,
+          id_col: str = "doc_id") -> DataFrame:
     """Per document: doc_id, p_good, p_bad and kept: whether it is more likely good than not, and not bad.
 
-    ``labels`` has doc_id and two columns of 0 and 1. Repeated rows are judged once each.
+    ``labels`` has doc_id and two columns of 0 and 1. Repeated rows are judged once each; an ``id_col``
+    of their own, returned as doc_id, tells them apart.
     """
     weights = fit(docs, labels, [good, bad], rows)
 
@@ -147,7 +149,7 @@ def judge(docs: DataFrame, labels: DataFrame, good: str = "quality", bad: str =
         return {"doc_id": batch.column(0), "host": batch.column(1), "path": batch.column(2), **own}
 
     site = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    scored = kept_table(map_batches(docs.select("doc_id", site(host_col).alias("host"), site(path_col).alias("path"), "text"),
+    scored = kept_table(map_batches(docs.select(id_col, site(host_col).alias("host"), site(path_col).alias("path"), "text"),
                                     work, "doc_id bigint, host string, path string, good double, bad double"), "scores")
     chance = lambda z: 1 / (1 + F.exp(-z))
     rated = scored.withColumns({"p_good": chance(F.col("good")), "p_bad": chance(F.col("bad"))})

@@ -208,6 +208,21 @@ def test_pipeline_drops_copies_of_80_percent(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()] == [1]
 
 
+def test_pipeline_decides_by_row(spark, tmp_path, monkeypatch):
+    """Made-up rows without an id, and with a repeated one; those with the word bad are judged bad."""
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(1, "one text of six words here"), (1, "one text of six words here"), (1, "this is quite another text"),
+            (1, "a bad text"), (None, "a bad text too"), (None, "a text that has no id"), (None, "nor has this text any id")]
+    docs = spark.createDataFrame([(*r, "en", "host") for r in rows], "doc_id bigint, text string, lang string, source string")
+    monkeypatch.setattr(quality, "judge", lambda docs, labels, id_col="doc_id": docs.select(
+        F.col(id_col).alias("doc_id"), (~F.col("text").contains("bad")).alias("kept")))
+    good = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    texts = [text for _, text in rows if "bad" not in text]
+    assert sorted(r.text for r in good.collect()) == sorted(texts)
+    kept = corpus_pipeline.keep_one_of_each(spark, good, str(tmp_path))
+    assert sorted(r.text for r in kept.collect()) == sorted(set(texts))
+
+
 def test_pipeline_on_odd_tables(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/odd")
     assert packed.count() > 0
