@@ -5,7 +5,7 @@ that word's class; how often each word occurs in its class completes the probabi
 A document's score is the sum of these log-probabilities over all its words.
 
 Every task trains a copy of the network on windows from all documents it reads, and the
-copies are averaged, twice. Word counts are taken over the whole corpus. Both grow with
+copies are averaged, twice. Each word of every document is masked in one of both turns. Word counts are taken over the whole corpus. Both grow with
 the input; the network's own size is fixed.
 
 A null or empty text has no words and a score of 0, with no mean. Repeated rows are
@@ -28,8 +28,6 @@ CLASSES = 64
 INPUTS, WIDTH = 1 << 12, 8
 HIDDEN = 32
 AROUND = (-2, -1, 1, 2)
-#: One in so many positions of every document is masked for training.
-MASKED = 16
 STEP_ROWS = 512
 SHAPES = {"words": (INPUTS + 1, WIDTH), "hidden": (len(AROUND) * WIDTH, HIDDEN), "hidden_at": (HIDDEN,),
           "classes": (HIDDEN, CLASSES), "classes_at": (CLASSES,)}
@@ -89,18 +87,20 @@ def learn(net: dict[str, np.ndarray], around: np.ndarray, target: np.ndarray, ra
     net["classes_at"] -= rate * wrong.sum(axis=0)
     net["hidden"] -= rate * seen.T @ back
     net["hidden_at"] -= rate * back.sum(axis=0)
-    np.subtract.at(net["words"], around.ravel(), rate * len(AROUND) * to_words)
+    places = (around.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
+    summed = np.bincount(places, weights=to_words.ravel(), minlength=net["words"].size)
+    net["words"] -= rate * len(AROUND) * summed.reshape(net["words"].shape)
 
 
-def trained(docs: DataFrame, turn: int, flat: np.ndarray | None) -> np.ndarray:
-    """The average of all tasks' copies after each has learned from its own documents."""
+def trained(docs: DataFrame, turn: int, rounds: int, flat: np.ndarray | None) -> np.ndarray:
+    """The average of all tasks' copies after each has learned every ``rounds``-th word of its own documents, from ``turn`` on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, seen = start() if flat is None else unpacked(flat), 0
         for whole in batches:
             for batch in small_batches(whole):
                 slots, sizes = word_slots(batch.column(0).to_pylist())
                 around = neighbours(slots, sizes)
-                masked = np.arange(turn, len(slots), MASKED)
+                masked = np.arange(turn, len(slots), rounds)
                 for at in range(0, len(masked), STEP_ROWS):
                     rows = masked[at:at + STEP_ROWS]
                     learn(net, around[rows], slots[rows] % CLASSES, 0.5 / (1 + turn))
@@ -139,7 +139,7 @@ def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     share = np.log(counts / in_class[np.arange(WORD_SLOTS) % CLASSES])
     flat = None
     for turn in range(rounds):
-        flat = trained(docs, turn, flat)
+        flat = trained(docs, turn, rounds, flat)
     net = unpacked(flat)
 
     def work(batch: pa.RecordBatch) -> dict:

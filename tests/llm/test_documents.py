@@ -190,6 +190,13 @@ def test_pseudo_likelihood_prefers_order(spark):
     assert got[101].log_likelihood == 0 and got[101].mean is None
 
 
+def test_pseudo_likelihood_learns_every_word(spark):
+    """Made-up texts of one repeated sentence of 16 words, each of which follows from its neighbours."""
+    rows = [(i, " ".join([f"w{i}" for i in range(16)] * 50)) for i in range(100)]
+    got = pseudo_likelihood.pseudo_likelihood(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)).first()
+    assert got.mean > -1
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
