@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.llm import (byte_pairs, exact_top_k, greedy_counts, near_duplicates, nearest_vectors, packing,
-                             personal_data, pseudo_likelihood, quality, sharding)
+from sessionflow.llm import (byte_pairs, exact_top_k, greedy_counts, lexical_search, near_duplicates, nearest_vectors,
+                             packing, personal_data, pseudo_likelihood, quality, sharding, vector_duplicates)
 from sessionflow.llm.common import table
 from sessionflow.storage import new_run_dir
 
@@ -80,3 +80,13 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     both = byte_pairs.decode(byte_pairs.encode(table(spark, data_dir, "documents")))
     return both.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 50 documents whose words match it best."""
+    return lexical_search.ranked_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group of near copies within its label, and whether it is the one to keep."""
+    return vector_duplicates.near_vectors(table(spark, data_dir, "embeddings"))
