@@ -28,7 +28,7 @@ from sessionflow.llm.common import kept_table, map_batches
 
 #: Terms are runs of ASCII letters and digits and of all characters beyond ASCII; only A-Z is lower-cased.
 TERM_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
-SHARD_POSTINGS = 1 << 20
+SHARD_POSTINGS = 1 << 19
 BLOCK_ITEMS = 1024
 #: Intervals opened at once, so that numpy works on long arrays.
 OPENED = 512
@@ -138,8 +138,8 @@ def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 50, id_col: str
     held = postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total"))
     n_docs, n_terms = held.filter("term = ''").select("df", "total").first() or (0, 1)
     weight = F.floor(1000 * F.log((2 * n_docs + 2) / (2 * F.col("df") + 1)))
-    weighted = (held.filter("term <> ''").select("term", weight.alias("w"))
-                .join(wanted.select("term", "block").distinct(), "term"))
+    weighted = kept_table(held.filter("term <> ''").select("term", weight.alias("w"))
+                          .join(wanted.select("term", "block").distinct(), "term"), "term-weights")
     shards = max(1, -(-postings.count() // shard_postings))
     listed = (postings.filter("id is not null").join(weighted, "term")
               .withColumn("m", F.expr(f"50 + (50 * n * {n_docs}L) div {n_terms}L"))
