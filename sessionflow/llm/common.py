@@ -34,8 +34,9 @@ def small_batches(batch: pa.RecordBatch, limit: int = 4 << 20) -> Iterator[pa.Re
         yield batch.slice(a, b - a)
 
 
-def map_batches(frame: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """``frame`` through ``work``, which turns an Arrow batch into columns of ``schema``."""
+def map_batches(frame: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str,
+                slice_bytes: int = 4 << 20) -> DataFrame:
+    """``frame`` through ``work``, which turns an Arrow batch of about ``slice_bytes`` into columns of ``schema``."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
@@ -43,7 +44,7 @@ def map_batches(frame: DataFrame, work: Callable[[pa.RecordBatch], dict], schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in small_batches(whole):
+            for batch in small_batches(whole, slice_bytes):
                 columns = work(batch)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[f.name], type=f.type) for f in arrow], schema=arrow)

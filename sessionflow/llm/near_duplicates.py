@@ -10,10 +10,9 @@ Documents with equal sets form one class and enter the search once. In a small
 bucket all members are compared. In a larger one each member is compared with the
 bucket's most central member, the one that shares most with others overall, and where
 members stay apart, with further ones, until a round finds no new link. This joins large
-groups of copies at a cost in proportion to their rows. Then all members of a bucket
-that are still in different groups are compared, each with each, so no pair of a bucket
-that could join two groups stays untried. Only that last step can grow with the square of
-a bucket: where very many documents are alike, but not alike enough to be linked.
+groups of copies at a cost in proportion to their rows. Members of a bucket that are
+still in different groups then go through an exact filter on their rarest shingles, so no pair
+that could join two groups stays untried, and look-alikes below the threshold bring no pairs.
 
 Defined results: a null or empty text has an empty set and is linked with nothing;
 with fewer than five words the whole sequence is the only shingle; repeated rows with
@@ -24,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.llm.common import hashed_words, kept_table, map_batches, mixed
@@ -36,8 +35,8 @@ BASE = 1.02
 TOP = 2047
 #: Buckets up to this size have all their pairs compared.
 SMALL = 8
-#: A larger bucket's last pairs are dealt out in slices of about so many.
-SLICE_PAIRS = 100_000
+#: Shingling takes many times a text's size; so much text is worked on at once.
+SLICE_BYTES = 1 << 20
 #: A pair is dropped unread only if its sketches are exp(16) times likelier under some lower similarity.
 DOUBT = 16.0
 
@@ -122,7 +121,7 @@ def sketch(docs: DataFrame, percent: int, id_col: str = "doc_id", text_col: str
 
     return map_batches(docs.select(id_col, text_col), work,
                        "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, "
-                       "registers binary, bands array<bigint>")
+                       "registers binary, bands array<bigint>", SLICE_BYTES)
 
 
 def plausible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
@@ -183,7 +182,7 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: i
 
     with_texts = (likely.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                   .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return kept_table(map_batches(with_texts.select("a", "b", "text_a", "text_b"), compare, "a bigint, b bigint"),
+    return kept_table(map_batches(with_texts.select("a", "b", "text_a", "text_b"), compare, "a bigint, b bigint", SLICE_BYTES),
                       "links")
 
 
@@ -192,24 +191,42 @@ def ordered_pairs(pairs: DataFrame) -> DataFrame:
             .filter("a < b").distinct())
 
 
-def pairs_apart(placed: DataFrame) -> DataFrame:
-    """All pairs (a, b) of ``placed`` (band, doc_id, root) that share a band, but not the root.
+def pairs_apart(placed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of ``placed`` (band, doc_id, root) in different groups that can still be linked.
 
-    Members outside a band's largest group meet all others. They are dealt out in slices, so
-    that no large band is the work of one task.
+    The shingles of a document are ordered from rare to common. Two sets of that similarity
+    share a shingle among the first few of each, fewer for the smaller set. What a
+    group of look-alikes has in common stands behind what sets its members apart, so it brings no pairs.
     """
-    groups = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
-    bands = (groups.groupBy("band").agg(F.sum("n").alias("members"), F.max(F.struct("n", "root")).alias("largest"))
-             .filter("largest.n < members")
-             .select("band", F.col("largest.root").alias("main"),
-                     F.ceil(F.col("members") * (F.col("members") - F.col("largest.n")) / SLICE_PAIRS).alias("slices")))
-    members = kept_table(placed.join(bands, "band"), "bands-apart")
-    outside = members.filter("root <> main").select(
-        "band", F.pmod(F.xxhash64("doc_id"), "slices").alias("slice"), F.col("doc_id").alias("a"), F.col("root").alias("root_a"))
-    others = members.select("band", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"),
-                            F.col("doc_id").alias("b"), F.col("root").alias("root_b"), "main")
-    return (outside.join(others, ["band", "slice"])
-            .filter("root_a <> root_b and (root_b = main or a < b)").select("a", "b"))
+    apart = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high"))
+    members = kept_table(placed.join(apart.select("band"), "band", "left_semi").select("doc_id", "root").distinct(), "apart")
+
+    def listed(batch: pa.RecordBatch) -> dict:
+        shingles, sizes = shingle_sets(batch.column(2).to_pylist())
+        of = pa.array(np.repeat(np.arange(batch.num_rows), sizes))
+        return {"doc_id": batch.column(0).take(of), "root": batch.column(1).take(of), "n": np.repeat(sizes, sizes),
+                "shingle": shingles.view(np.int64)}
+
+    texts = docs.join(members, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "root", "text")
+    shingles = kept_table(map_batches(texts, listed, "doc_id bigint, root bigint, n bigint, shingle bigint",
+                                      SLICE_BYTES), "shingles")
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("held")).filter("held > 1")
+    own = Window.partitionBy("doc_id")
+    # Shingles of one document alone are the rarest and need no row.
+    place = (F.col("n") - F.count("*").over(own)
+             + F.row_number().over(own.orderBy("held", "shingle")))
+    ranked = shingles.join(common, "shingle").withColumn("place", place)
+    first = ranked.filter(f"place <= n - ceil({percent} * n / 100) + 1")
+    meeting = first.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    first = kept_table(first.join(meeting.select("shingle"), "shingle", "left_semi"), "rare-shingles")
+    larger = first.select("shingle", F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"),
+                          (F.col("n") - F.col("place")).alias("after_a"))
+    smaller = (first.filter(f"place <= n - ceil({2 * percent} * n / {100 + percent}) + 1")
+               .select("shingle", F.col("doc_id").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"),
+                       (F.col("n") - F.col("place")).alias("after_b")))
+    # If this is the first shingle that two sets share, what follows it in both bounds their overlap.
+    enough = f"{100 + percent} * (1 + least(after_a, after_b)) >= {percent} * (n_a + n_b)"
+    return (larger.join(smaller, "shingle").filter(f"root_a <> root_b and n_b <= n_a and {enough}").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
@@ -254,7 +271,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
             break
         tried, links = tried.union(fresh), links.union(new)
 
-    rest = kept_table(ordered_pairs(pairs_apart(placed)).join(tried.union(fresh), ["a", "b"], "left_anti"), "pairs")
+    rest = kept_table(ordered_pairs(pairs_apart(placed, docs, percent)).join(tried.union(fresh), ["a", "b"], "left_anti"), "pairs")
     new = confirmed(rest, sketches, docs, percent)
     if not new.isEmpty():
         roots = components(links.union(new))
