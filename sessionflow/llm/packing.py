@@ -27,26 +27,31 @@ PARTS = 64
 
 
 def token_pieces(docs: DataFrame, vocabulary: bytes, length: int = LENGTH, separator: int = 0,
-                 with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text",
+                 carried: tuple[str, ...] = ()) -> DataFrame:
     """Each document's ids and a ``separator``, cut only where longer than ``length``:
     doc_id, piece, start, length, ids_crc32 and, if asked for, ids (little-endian 32-bit numbers).
+    Every piece also has its document's ``carried`` columns.
 
     A null or empty text gives one piece that holds the separator alone.
     """
     end = np.array([separator], dtype="<u4").tobytes()
 
     def work(batch: pa.RecordBatch) -> dict:
-        rows = []
-        for doc, ids in zip(batch.column(0).to_pylist(), text_ids(batch.column(1).to_pylist(), vocabulary), strict=True):
+        rows, of = [], []
+        for row, (doc, ids) in enumerate(zip(batch.column(0).to_pylist(), text_ids(batch.column(1).to_pylist(), vocabulary),
+                                             strict=True)):
             ids += end
             for piece, at in enumerate(range(0, len(ids), 4 * length)):
                 part = ids[at:at + 4 * length]
                 rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
-        return dict(zip(("doc_id", "piece", "start", "length", "ids_crc32", "ids"), zip(*rows), strict=True))
+                of.append(row)
+        return (dict(zip(("doc_id", "piece", "start", "length", "ids_crc32", "ids"), zip(*rows), strict=True))
+                | {name: batch.column(2 + i).take(pa.array(of)) for i, name in enumerate(carried)})
 
-    return map_batches(docs.select(id_col, text_col), work,
-                       "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-                       + ", ids binary" * with_ids)
+    own = docs.select(id_col, text_col, *carried)
+    return map_batches(own, work, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+                       + ", ids binary" * with_ids + "".join(f", `{name}` {kind}" for name, kind in own.dtypes[2:]))
 
 
 def best_fit(counts: np.ndarray) -> np.ndarray:
@@ -111,7 +116,8 @@ def packed(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, length: int = LENGTH, tokenizer: str = "word_bpe_49k.json",
-                   tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+                   tokenizer_dir: str | None = None, with_ids: bool = False,
+                   carried: tuple[str, ...] = ()) -> DataFrame:
     """All documents in sequences of at most ``length`` tokens: one row per piece with its place."""
     vocabulary = tokenizer_file(tokenizer, tokenizer_dir)
-    return packed(kept_table(token_pieces(docs, vocabulary, length, with_ids=with_ids), "pieces"), length)
+    return packed(kept_table(token_pieces(docs, vocabulary, length, with_ids=with_ids, carried=carried), "pieces"), length)

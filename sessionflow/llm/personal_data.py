@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from sessionflow.llm.common import map_batches
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-EXTRA_KINDS = ("iban", "national_id", "local_phone")
+EXTRA_KINDS = ("iban", "national_id", "local_phone", "secret")
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -36,11 +36,17 @@ IBAN_LENGTHS = {country: int(length) for length, countries in (part.split(":") f
     for country in countries.split(",")}
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
+#: A value given to something that is named like a secret.
+SECRET_VALUE = re.compile(r"(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key)[\w-]{0,30}[\"']?"
+                          r"[ \t]{0,3}[:=][ \t]{0,3}[\"']?([\w+/=.~!@#$%^&*-]{8,})")
+#: Keys that show by their form what they are: cloud and source-code access keys, signed web tokens, private keys.
+SECRET_KEY = re.compile(r"(?<!\w)(?:A[KS]IA[0-9A-Z]{16}|gh[oprsu]_\w{36,}|xox[abeprs]-[\w-]{10,}|AIza[\w-]{35}|sk-[\w-]{20,}"
+                        r"|eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]+)(?!\w)|-----BEGIN [A-Z ]*PRIVATE KEY-----[\w+/=\s]*(?:-----END [A-Z ]*-----)?")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 #: Score of a confirmed span before its context is read.
 START_SCORE = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.8,
-               "iban": 0.8, "national_id": 0.3, "local_phone": 0.3}
+               "iban": 0.8, "national_id": 0.3, "local_phone": 0.3, "secret": 0.9}
 #: Words that speak for a kind when they stand near a span.
 CONTEXT = {
     "email": ("mail", "contact", "write"),
@@ -50,6 +56,7 @@ CONTEXT = {
     "iban": ("iban", "bank", "account", "transfer"),
     "national_id": ("ssn", "social security", "insurance number", "national id"),
     "local_phone": ("phone", "call", "tel", "mobile", "fax"),
+    "secret": ("secret", "key", "token", "login"),
 }
 #: Words that speak against any personal meaning of a number.
 AGAINST = ("version", "isbn", "build", "release")
@@ -119,6 +126,16 @@ def score(kind: str, text: str, start: int, end: int) -> float:
     return round(min(1.0, max(0.0, value)), 3)
 
 
+def secrets(text: str) -> list[tuple[int, int]]:
+    """Keys of a known form, and values with letters and digits under a telling name."""
+    found = [m.span() for m in SECRET_KEY.finditer(text)]
+    for m in SECRET_VALUE.finditer(text):
+        value = m[1]
+        if any(c.isdigit() for c in value) and any(c.isalpha() for c in value):
+            found.append(m.span(1))
+    return sorted(found)
+
+
 def spans_of(text: str | None, min_score: float = 0.5) -> list[tuple[str, int, int, float]]:
     """All spans of one text as (kind, start, end, score), by kind, then start."""
     if not text:
@@ -135,6 +152,7 @@ def spans_of(text: str | None, min_score: float = 0.5) -> list[tuple[str, int, i
         "iban": accounts(text),
         "national_id": [m.span() for m in NATIONAL_ID.finditer(text)],
         "local_phone": [m.span() for m in LOCAL_PHONE.finditer(text)],
+        "secret": secrets(text),
     }
     for kind in EXTRA_KINDS:
         for a, b in found[kind]:

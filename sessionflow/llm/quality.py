@@ -10,7 +10,7 @@ The classifier is fitted on at most ``FIT_ROWS`` labelled documents, chosen by a
 their ids. Everything else covers all documents.
 
 A null text counts as an empty one, a null host or path as a site of its own. With no
-labels, or labels of one kind only, the text gives no evidence and all documents pass.
+labels, or labels of one kind only, a classifier has no say; with neither, all documents pass.
 """
 
 from __future__ import annotations
@@ -156,5 +156,10 @@ def judge(docs: DataFrame, labels: DataFrame, good: str = "quality", bad: str =
     judged = (scored.join(site_rates(rated, "p_good").withColumnRenamed("shift", "good_shift"), ["host", "path"])
               .join(site_rates(rated, "p_bad").withColumnRenamed("shift", "bad_shift"), ["host", "path"]))
     p_good, p_bad = chance(F.col("good") + F.col("good_shift")), chance(F.col("bad") + F.col("bad_shift"))
-    return judged.select("doc_id", p_good.alias("p_good"), p_bad.alias("p_bad"),
-                         ((p_good >= 0.5) & (p_bad < 0.5)).alias("kept"))
+    # Without labels of both kinds a classifier is all zeros and has no say.
+    kept = F.lit(True)
+    if weights[good].any():
+        kept &= p_good >= 0.5
+    if weights[bad].any():
+        kept &= p_bad < 0.5
+    return judged.select("doc_id", p_good.alias("p_good"), p_bad.alias("p_bad"), kept.alias("kept"))

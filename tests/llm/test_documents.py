@@ -230,6 +230,36 @@ def test_pipeline_decides_by_row(spark, tmp_path, monkeypatch):
     assert sorted(r.text for r in kept.collect()) == sorted(set(texts))
 
 
+def test_pipeline_numbers_rows_apart_from_own_columns(spark, tmp_path, monkeypatch):
+    """Made-up rows that bring a row_id of their own, the same one in each."""
+    rows = [(0, 1, "one text of six words here"), (0, 1, "one text of six words here"), (0, None, "quite another text")]
+    docs = spark.createDataFrame(rows, "row_id bigint, doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted({text for *_, text in rows})
+    kept.write.parquet(f"{tmp_path}/kept")
+    pieces = corpus_pipeline.pack(spark, spark.read.parquet(f"{tmp_path}/kept"), "").collect()
+    assert len({r["_row_id"] for r in pieces}) == len(pieces) == 2
+
+
+@pytest.mark.parametrize("rows", [[], [(0, 1, 0), (1, 0, 0)], [(0, 1, 0), (1, 1, 1)], [(0, 1, 0), (1, 1, 0)]])
+def test_quality_without_labels_of_both_kinds(spark, rows):
+    """Made-up texts; only a label that is both given and denied may reject any."""
+    docs = spark.createDataFrame([(i, f"text {'good' if i % 2 == 0 else 'bad'}", "en", "h") for i in range(10)],
+                                 "doc_id bigint, text string, lang string, source string")
+    labels = spark.createDataFrame(rows, "doc_id bigint, quality int, toxic int")
+    kept = {r.doc_id for r in quality.judge(docs, labels).collect() if r.kept}
+    told = bool(rows) and (len({r[1] for r in rows}) > 1 or len({r[2] for r in rows}) > 1)
+    assert kept >= {0, 2, 4, 6, 8} and (told or len(kept) == 10)
+
+
+def test_secrets(spark):
+    """Keys and passwords made up for the test."""
+    text = ("api_key = \"9f8a7b6c5d4e3f2a1b0c\" then password: hunter2hunter2 and AKIA" + "ABCDEFGH12345678"
+            + " but no secret: tomorrow, token of thanks")
+    assert personal_data.masked(text) == ("api_key = \"<SECRET>\" then password: <SECRET> and <SECRET>"
+                                          " but no secret: tomorrow, token of thanks")
+
+
 def test_pipeline_on_odd_tables(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/odd")
     assert packed.count() > 0
