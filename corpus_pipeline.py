@@ -2,7 +2,9 @@
 
 Each stage reads the documents that the one before it kept. ``run`` writes every stage's
 result to the shared checkpoint folder and returns the packed sequences. Decisions are carried
-by ``row_id``, so rows without a doc_id or with a repeated one are judged each by itself.
+by a row number, so rows without a doc_id or with a repeated one are judged each by itself.
+Its column takes a name that the documents don't use, is known by a mark in the schema, and stays with
+every piece of the result.
 """
 
 from __future__ import annotations
@@ -14,37 +16,51 @@ from sessionflow.llm import near_duplicates, packing, personal_data, quality
 from sessionflow.llm.common import kept_table, table
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_id`` that no other row has, written so that every later read finds the same one."""
-    if "row_id" in docs.columns:
-        return docs
-    return kept_table(docs.withColumn("row_id", F.monotonically_increasing_id()), "documents")
+ROW_MARK = {"numbers_rows": True}
+
+
+def row_column(docs: DataFrame) -> str | None:
+    """The column with the row numbers given by :func:`numbered`."""
+    return next((field.name for field in docs.schema if field.metadata == ROW_MARK), None)
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number that no other row has, and its column. They are written, so that every later read
+    finds the same ones."""
+    own = row_column(docs)
+    if own is None:
+        own, taken = "row_id", {name.lower() for name in docs.columns}
+        while own in taken:
+            own = f"_{own}"
+        docs = kept_table(docs.withColumn(own, F.monotonically_increasing_id().alias(own, metadata=ROW_MARK)), "documents")
+    return docs, own
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    docs = numbered(docs)
-    judged = quality.judge(docs, table(spark, sf_dir, "labels"), id_col="row_id")
-    return docs.join(judged.filter("kept").select(F.col("doc_id").alias("row_id")), "row_id", "left_semi")
+    docs, row = numbered(docs)
+    judged = quality.judge(docs, table(spark, sf_dir, "labels"), id_col=row)
+    return docs.join(judged.filter("kept").select(F.col("doc_id").alias(row)), row, "left_semi")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id."""
-    docs = numbered(docs)
-    groups = near_duplicates.near_duplicates(docs, percent=80, id_col="row_id").withColumnRenamed("doc_id", "row_id")
-    firsts = (groups.join(docs.select("row_id", "doc_id"), "row_id").groupBy("component_id")
-              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first")))
-    return docs.join(firsts.select("first.row_id"), "row_id", "left_semi")
+    docs, row = numbered(docs)
+    groups = near_duplicates.near_duplicates(docs, percent=80, id_col=row).select(F.col("doc_id").alias(row), "component_id")
+    firsts = (groups.join(docs.select(row, "doc_id"), row).groupBy("component_id")
+              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first")))
+    return docs.join(firsts.select(f"first.{row}"), row, "left_semi")
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind."""
+    """All documents, with personal data and secrets replaced by their kind."""
     return personal_data.mask_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents and their places in sequences of 2048 tokens, with their ids."""
-    return packing.pack_documents(docs, with_ids=True)
+    """The pieces of all documents and their places in sequences of 2048 tokens, with their ids and row number."""
+    docs, row = numbered(docs)
+    return packing.pack_documents(docs, with_ids=True, carried=(row,))
 
 
 STAGES = [("quality", keep_good), ("near_duplicates", keep_one_of_each),
