@@ -36,11 +36,26 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs, own
 
 
+def only(docs: DataFrame, row: str, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose number is in ``kept``.
+
+    Row numbers run on within a partition, so the kept ones fit into bitmaps of a few bits a row. Spark can send these
+    to all tasks where a table of numbers would make it shuffle and sort the texts.
+    """
+    numbers = kept.select(F.col(row).alias("number"))
+    bitmaps = kept_table(numbers.groupBy(F.expr("bitmap_bucket_number(number)").alias("_bucket"))
+                         .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(number))").alias("_bits")), "kept-rows")
+    place = F.expr(f"bitmap_bit_position(`{row}`)")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.withColumn("_bucket", F.expr(f"bitmap_bucket_number(`{row}`)")).join(bitmaps, "_bucket")
+            .where(F.getbit(byte, place % 8) == 1).select(*docs.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     docs, row = numbered(docs)
     judged = quality.judge(docs, table(spark, sf_dir, "labels"), id_col=row)
-    return docs.join(judged.filter("kept").select(F.col("doc_id").alias(row)), row, "left_semi")
+    return only(docs, row, judged.filter("kept").select(F.col("doc_id").alias(row)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +64,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = near_duplicates.near_duplicates(docs, percent=80, id_col=row).select(F.col("doc_id").alias(row), "component_id")
     firsts = (groups.join(docs.select(row, "doc_id"), row).groupBy("component_id")
               .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first")))
-    return docs.join(firsts.select(f"first.{row}"), row, "left_semi")
+    return only(docs, row, firsts.select(f"first.{row}"))
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
