@@ -56,17 +56,21 @@ def run_session_windows(spark: SparkSession, landing: str, out_dir: str, gap_ms:
     return closed.unionByName(still_open.select(*still_open.columns[1:]).toDF(*SESSION_COLUMNS))
 
 
-def with_lateness(requests: DataFrame, gap_ms: int = GAP_MS, lag_ms: int = LAG_MS) -> DataFrame:
-    """``requests`` (log_file, ts_ms, ...) with ``late``: whether the stream drops them.
+def hour_marks(requests: DataFrame, lag_ms: int = LAG_MS) -> DataFrame:
+    """The watermark (hour, mark) of each hour of ``requests`` (hour, ts_ms): the largest time of earlier hours less the lag.
 
     Only a table with one row per hour is put in order.
     """
-    requests = requests.withColumn("hour", file_hour_ms(F.col("log_file")))
     earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (requests.groupBy("hour").agg(F.max("ts_ms").alias("largest"))
-             .select("hour", (F.max("largest").over(earlier) - lag_ms).alias("mark")))
+    return (requests.groupBy("hour").agg(F.max("ts_ms").alias("largest"))
+            .select("hour", (F.max("largest").over(earlier) - lag_ms).alias("mark")))
+
+
+def with_lateness(requests: DataFrame, gap_ms: int = GAP_MS, lag_ms: int = LAG_MS) -> DataFrame:
+    """``requests`` (log_file, ts_ms, ...) with ``late``: whether the stream drops them."""
+    requests = requests.withColumn("hour", file_hour_ms(F.col("log_file")))
     late = F.coalesce(F.col("ts_ms") + gap_ms <= F.col("mark"), F.lit(False))
-    return requests.join(marks, "hour").withColumn("late", late).drop("hour", "mark")
+    return requests.join(hour_marks(requests, lag_ms), "hour").withColumn("late", late).drop("hour", "mark")
 
 
 def count_urls(sessions: DataFrame, requests: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
