@@ -155,3 +155,13 @@ def behind_counts(profiled: DataFrame, thresholds: Sequence[int], name: str = "l
     return (one.select("n_requests", F.explode(F.array(*rows)).alias("r"))
             .select(F.col(f"r.{name}"), F.col("n_requests").cast("bigint"),
                     F.col("r.n_behind").cast("bigint").alias("n_behind"), F.col("r.max_behind_ms")))
+
+
+def hour_marks(requests: DataFrame, lag_ms: int) -> DataFrame:
+    """The watermark (hour, mark) of each hour of ``requests`` (hour, ts_ms): the largest time of earlier hours less the lag.
+
+    Only a table with one row per hour is put in order.
+    """
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    return (requests.groupBy("hour").agg(F.max("ts_ms").alias("largest"))
+            .select("hour", (F.max("largest").over(earlier) - lag_ms).alias("mark")))

@@ -89,10 +89,10 @@ def stitched_runs(requests: DataFrame, keys: str | Sequence[str], ts: str = "ts_
         .groupBy(*rk)
         .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.count(F.lit(1)).alias("n"), *extra_aggs)
     )
-    return _stitched(runs, keys, gap_ms)
+    return stitched(runs, keys, gap_ms)
 
 
-def _stitched(runs: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
+def stitched(runs: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
     """``runs`` with the ``start_ms`` of the session each belongs to."""
     by_time = Window.partitionBy(*keys).orderBy("first_ts")
     opened = F.lag("last_ts").over(by_time)
@@ -142,7 +142,7 @@ def session_pieces(requests: DataFrame, keys: str | Sequence[str] = "ip", ts: st
     # One pass over the requests: runs and URLs both come from what is grouped here.
     per_url = (_with_buckets(requests, ts, gap_ms, window_ms).groupBy(*rk, *([url] if with_urls else []))
                .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")))
-    runs = _stitched(per_url.groupBy(*rk).agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")),
+    runs = stitched(per_url.groupBy(*rk).agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")),
                      keys, gap_ms)
     lens = runs.groupBy(*keys, "start_ms", "w_start_ms").agg(
         (F.max("last_ts") - F.col("start_ms")).alias("len_ms"))

@@ -21,6 +21,8 @@ DISTINCT_RSD = 0.01
 HLL_LG_K = 14
 # Accuracy of percentile_approx: rank error at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# URLs tracked by a frequent-items summary.
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct_clients_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +71,14 @@ def approx_backend_latency_percentiles(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_heavy_hitter_urls(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """URLs taking at least ``share`` of a UTC day's requests.
+    """URLs taking at least ``share`` of a UTC day's requests, with estimated counts.
 
-    Counts per (day, URL) are combined map-side (bounded hash maps that spill),
-    so the reported counts are exact, well inside the allowed error; only URLs
-    at or above the share survive the filter against the day total.
+    A day's URLs go into mergeable frequent-items summaries that track a fixed number of them, whatever the number
+    of different URLs. A count is never too low, and too high by at most 0.03 % of the day's requests.
     """
-    r = common.log_requests(spark, data_dir).withColumn(
-        "day", F.date_from_unix_date(F.floor(F.col("ts_ms") / F.lit(86_400_000)).cast("int")))
-    per = r.groupBy("day", "url").agg(F.count(F.lit(1)).cast("bigint").alias("n_est"))
-    days = r.groupBy("day").agg(F.count(F.lit(1)).cast("bigint").alias("n_day"))
-    return per.join(days, "day").where(F.col("n_est") >= F.lit(share) * F.col("n_day")) \
-        .select("day", "url", "n_est", "n_day")
+    day = F.date_from_unix_date(F.floor(F.col("ts_ms") / F.lit(86_400_000)).cast("int"))
+    most = F.expr(f"approx_top_k(url, {int(1 / share) + 1}, {TRACKED_ITEMS})")
+    days = common.log_requests(spark, data_dir).groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_day"), most.alias("urls"))
+    return (days.select("day", "n_day", F.explode("urls").alias("found")).where(F.col("found.count") >= share * F.col("n_day"))
+            .select("day", F.col("found.item").alias("url"), F.col("found.count").alias("n_est"), "n_day"))

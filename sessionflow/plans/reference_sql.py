@@ -424,6 +424,21 @@ WHOLE_CTE = _WHOLE
 TOPK_SELECT = _TOPK
 
 # Query name -> reference SQL.
+
+ROLLING_ENGAGED_SQL = f"""WITH {_PARSED},
+days AS (SELECT DISTINCT ts_ms // 86400000 AS d FROM parsed WHERE ok),
+req AS (SELECT d, n, ip, ts_ms FROM days, (VALUES (1), (3), (7)) AS ranges(n), parsed
+        WHERE ok AND ts_ms // 86400000 BETWEEN d - n + 1 AND d),
+opened AS (SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY d, n, ip ORDER BY ts_ms) <= 900000 THEN 0 ELSE 1 END AS o
+           FROM req),
+numbered AS (SELECT *, sum(o) OVER (PARTITION BY d, n, ip ORDER BY ts_ms ROWS UNBOUNDED PRECEDING) AS s FROM opened),
+lens AS (SELECT d, n, ip, max(ts_ms) - min(ts_ms) AS len FROM numbered GROUP BY d, n, ip, s HAVING max(ts_ms) - min(ts_ms) > 1000),
+ranked AS (SELECT d, n, ip, sum(len) AS total_ms, count(*) AS n_sessions,
+                  row_number() OVER (PARTITION BY d, n ORDER BY sum(len) DESC, ip) AS r FROM lens GROUP BY d, n, ip)
+SELECT DATE '1970-01-01' + CAST(d AS INTEGER) AS day, n AS n_days, r AS rank, ip, CAST(total_ms AS BIGINT) AS total_ms, n_sessions
+FROM ranked WHERE r <= 10"""
+
+
 BY_QUERY = {
     "parse_log_lines": PARSED_LINES_SQL,
     "malformed_line_count": MALFORMED_LINE_COUNT_SQL,
@@ -449,6 +464,7 @@ BY_QUERY = {
     "engaged_by_average": ENGAGED_BY_AVERAGE_SQL,
     "engaged_top10_overall": ENGAGED_TOP10_OVERALL_SQL,
     "average_session_overall": AVERAGE_SESSION_OVERALL_SQL,
+    "rolling_engaged_clients": ROLLING_ENGAGED_SQL,
     "returning_clients": RETURNING_CLIENTS_SQL,
     "sessions_per_day": SESSIONS_PER_DAY_SQL,
     "session_depth_histogram": SESSION_DEPTH_HISTOGRAM_SQL,

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from sessionflow.functions.logline import file_hour_ms, parse_log_lines
+from sessionflow.operators.ordered import hour_marks
 from sessionflow.operators.sessions import GAP_MS, MIN_LEN_MS, WINDOW_MS, window_start
 from sessionflow.streaming.jobs import FILES_PER_BATCH, LAG_MS, file_stream
-from sessionflow.streaming.session_windows import hour_marks
 from sessionflow.streaming.store import log
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

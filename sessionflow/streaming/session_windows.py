@@ -13,10 +13,11 @@ overlap, so a line's time names its session.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.logline import file_hour_ms, parse_log_lines
+from sessionflow.operators.ordered import hour_marks
 from sessionflow.operators.sessions import GAP_MS, MIN_LEN_MS, gap_sessions
 from sessionflow.storage import written_table
 from sessionflow.streaming.jobs import LAG_MS, file_stream
@@ -56,16 +57,6 @@ def run_session_windows(spark: SparkSession, landing: str, out_dir: str, gap_ms:
     return closed.unionByName(still_open.select(*still_open.columns[1:]).toDF(*SESSION_COLUMNS))
 
 
-def hour_marks(requests: DataFrame, lag_ms: int = LAG_MS) -> DataFrame:
-    """The watermark (hour, mark) of each hour of ``requests`` (hour, ts_ms): the largest time of earlier hours less the lag.
-
-    Only a table with one row per hour is put in order.
-    """
-    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    return (requests.groupBy("hour").agg(F.max("ts_ms").alias("largest"))
-            .select("hour", (F.max("largest").over(earlier) - lag_ms).alias("mark")))
-
-
 def with_lateness(requests: DataFrame, gap_ms: int = GAP_MS, lag_ms: int = LAG_MS) -> DataFrame:
     """``requests`` (log_file, ts_ms, ...) with ``late``: whether the stream drops them."""
     requests = requests.withColumn("hour", file_hour_ms(F.col("log_file")))
