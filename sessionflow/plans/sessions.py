@@ -9,6 +9,8 @@ Three request sources feed the same operators:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from sessionflow.functions.logline import parse_log_lines
 from sessionflow.operators import metrics, ordered
 from sessionflow.operators.sessions import (GAP_MS, MIN_LEN_MS, WINDOW_MS, gap_sessions, mark_requests,
                                              session_pieces, stitched_runs)
-from sessionflow import storage
 from sessionflow.plans import common, parsing
 from sessionflow.sources import tables
 
@@ -235,51 +236,52 @@ def session_error_counts(spark: SparkSession, data_dir: str, min_len_ms: int = M
         F.col("n_no_backend").cast("bigint"))
 
 
-def _param_rows(spark: SparkSession, data_dir: str) -> list:
-    # The parameter table is a short, fixed list of settings; each row becomes one plan.
-    return tables.sweep_params(spark, data_dir).orderBy("param_id").collect()
-
+def sweep_pieces(requests: DataFrame, params: DataFrame) -> DataFrame:
+    """The session pieces of ``requests`` (ip, ts_ms) under every row of ``params`` at once, all lengths kept.
 
-def _sweep_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests of the sweep, written once so every parameter set reads them back."""
-    storage.checkpoint_root(spark)
-    return common.table_requests(spark, data_dir).select("ip", "ts_ms", "url").checkpoint()
+    Requests closer together than any gap form a run, whatever the parameters. Each run's pause after the one
+    before is measured once; a parameter set's sessions open at the pauses longer than its gap. Columns:
+    those of ``params``, ip, start_ms, w_start_ms and len_ms.
+    """
+    rules = params.select("gap_ms", "window_ms").distinct().collect()  # a short list of settings
+    shortest = max(1, min((r.gap_ms for r in rules), default=1))
+    edges = math.gcd(*(r.window_ms for r in rules)) or shortest
+    # The widest buckets that no gap fits into and no window edge cuts.
+    width = next(edges // n for n in range(-(-edges // shortest), edges + 1) if edges % n == 0)
+    runs = (requests.groupBy("ip", F.floor(F.col("ts_ms") / width).alias("bucket"))
+            .agg(F.min("ts_ms").alias("first_ts"), F.max("ts_ms").alias("last_ts")))
+    by_time = Window.partitionBy("ip").orderBy("first_ts")
+    paused = runs.select("ip", "first_ts", "last_ts", (F.col("first_ts") - F.lag("last_ts").over(by_time)).alias("pause"))
+    opens = F.coalesce(F.col("pause") > F.col("gap_ms"), F.lit(True))
+    start = F.max(F.when(opens, F.col("first_ts"))).over(Window.partitionBy("param_id", "ip").orderBy("first_ts"))
+    return (paused.crossJoin(F.broadcast(params)).withColumn("start_ms", start)
+            .withColumn("w_start_ms", F.col("first_ts") - F.pmod("first_ts", "window_ms"))
+            .groupBy(*params.columns, "ip", "start_ms", "w_start_ms")
+            .agg((F.max("last_ts") - F.col("start_ms")).alias("len_ms")))
+
+
+def _sweep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    params = tables.sweep_params(spark, data_dir).select("param_id", "gap_ms", "min_len_ms", "window_ms", "top_k")
+    return params, sweep_pieces(common.table_requests(spark, data_dir), params)
 
 
 def parameter_sweep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per parameter set: session pieces, kept pieces and their total and mean length."""
-    reqs = _sweep_requests(spark, data_dir)
-    parts = []
-    for p in _param_rows(spark, data_dir):
-        pieces = session_pieces(reqs, "ip", gap_ms=p.gap_ms, window_ms=p.window_ms, min_len_ms=None,
-                                with_urls=False)
-        kept = F.col("len_ms") > F.lit(int(p.min_len_ms))
-        one = pieces.agg(F.count(F.lit(1)).cast("bigint").alias("n_pieces"),
-                         F.count(F.when(kept, 1)).cast("bigint").alias("n_kept"),
-                         F.sum(F.when(kept, F.col("len_ms"))).cast("bigint").alias("_sum"))
-        parts.append(one.select(F.lit(int(p.param_id)).cast("int").alias("param_id"), "n_pieces", "n_kept",
-                                F.coalesce(F.col("_sum"), F.lit(0)).cast("bigint").alias("sum_len_ms"),
-                                metrics.int_div("_sum", "n_kept").alias("avg_len_ms")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    params, pieces = _sweep(spark, data_dir)
+    kept = F.col("len_ms") > F.col("min_len_ms")
+    totals = pieces.groupBy("param_id").agg(F.count("*").alias("n_pieces"), F.count_if(kept).alias("n_kept"),
+                                            F.sum(F.when(kept, F.col("len_ms"))).alias("sum_len_ms"))
+    return (params.select("param_id").join(totals, "param_id", "left").na.fill(0)
+            .withColumn("avg_len_ms", metrics.int_div("sum_len_ms", "n_kept")))
 
 
 def parameter_sweep_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per parameter set and window, the ``top_k`` clients by cumulative kept piece time."""
-    reqs = _sweep_requests(spark, data_dir)
-    parts = []
-    for p in _param_rows(spark, data_dir):
-        pieces = session_pieces(reqs, "ip", gap_ms=p.gap_ms, window_ms=p.window_ms,
-                                min_len_ms=p.min_len_ms, with_urls=False)
-        top = engaged_top(pieces, "ip", int(p.top_k))
-        parts.append(top.select(F.lit(int(p.param_id)).cast("int").alias("param_id"), "w_start_ms", "ip",
-                                "total_ms", "rank"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    _, pieces = _sweep(spark, data_dir)
+    totals = (pieces.where("len_ms > min_len_ms").groupBy("param_id", "top_k", "w_start_ms", "ip")
+              .agg(F.sum("len_ms").alias("total_ms")))
+    return (metrics.top_k(totals, ["param_id", "w_start_ms"], [F.desc("total_ms"), F.asc("ip")], F.col("top_k"))
+            .select("param_id", "w_start_ms", "ip", "total_ms", "rank"))
 
 
 # ---------------------------------------------------------------- shared event table
