@@ -105,22 +105,21 @@ def _records_of(lines: DataFrame) -> DataFrame:
     for i in range(1, 17):
         fields = fields.withColumn(f"_g{i}", F.when(F.col("_m"), g(i)))
     ts = F.try_to_timestamp(F.col("_g1"), F.lit(logline.LOG_TIME_FORMAT_MICROS))
-    backend_status = F.when(F.col("_g10") == "-", F.lit(None).cast("int")).otherwise(num(10, "INT"))
     rec = fields.select(
         "line_seq", "log_file", "line_no", "value", F.col("_m"),
         ts.alias("ts"), F.col("_g2").alias("lb_name"), F.col("_g3").alias("client_ip"),
         num(4, "INT").alias("client_port"),
         F.when(F.col("_g5") != "-", F.col("_g5")).alias("backend"),
         num(6, "DOUBLE").alias("request_time"), num(7, "DOUBLE").alias("backend_time"),
-        num(8, "DOUBLE").alias("response_time"), num(9, "INT").alias("lb_status"),
-        backend_status.alias("backend_status"),
+        num(8, "DOUBLE").alias("response_time"), num(9, "INT").alias("lb_status"), num(10, "INT").alias("backend_status"),
         num(11, "BIGINT").alias("received_bytes"), num(12, "BIGINT").alias("sent_bytes"),
         F.col("_g13").alias("request"), F.col("_g14").alias("user_agent"),
         F.col("_g15").alias("ssl_cipher"), F.col("_g16").alias("ssl_protocol"),
-        (F.col("_g10") == "-").alias("_bs_dash"))
+        (F.col("_g9") == "-").alias("_no_lb_status"), (F.col("_g10") == "-").alias("_no_backend_status"))
     numbers_ok = (F.col("client_port").isNotNull() & F.col("request_time").isNotNull()
                   & F.col("backend_time").isNotNull() & F.col("response_time").isNotNull()
-                  & F.col("lb_status").isNotNull() & (F.col("backend_status").isNotNull() | F.col("_bs_dash"))
+                  & (F.col("lb_status").isNotNull() | F.col("_no_lb_status"))
+                  & (F.col("backend_status").isNotNull() | F.col("_no_backend_status"))
                   & F.col("received_bytes").isNotNull() & F.col("sent_bytes").isNotNull())
     parts = F.split(F.col("request"), " ", -1)
     three = F.size(parts) == 3
@@ -128,7 +127,7 @@ def _records_of(lines: DataFrame) -> DataFrame:
         .withColumn("method", F.when(three, parts[0])) \
         .withColumn("url", F.when(three, parts[1])) \
         .withColumn("protocol", F.when(three, parts[2])) \
-        .drop("_m", "_bs_dash")
+        .drop("_m", "_no_lb_status", "_no_backend_status")
 
 
 RECORD_COLUMNS = ["line_seq", "ts", "lb_name", "client_ip", "client_port", "backend", "request_time",

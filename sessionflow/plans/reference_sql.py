@@ -425,6 +425,17 @@ TOPK_SELECT = _TOPK
 
 # Query name -> reference SQL.
 
+SITE_SESSIONS_SQL = f"""WITH {_PARSED},
+req AS (SELECT line_seq AS seq, ts_ms, ip AS k, url, 1 AS source FROM parsed WHERE ok
+        UNION ALL SELECT record_id, epoch_us(ts) // 1000, client_ip, url, 2 FROM lb_requests
+        WHERE ts IS NOT NULL AND client_ip IS NOT NULL),
+{_marked(order="ts_ms, source, seq")}
+SELECT CAST(ts_ms - ts_ms % 432000000 AS BIGINT) AS w_start_ms, k AS ip, CAST(start_ms AS BIGINT) AS start_ms,
+       CAST(max(ts_ms - start_ms) AS BIGINT) AS len_ms, CAST(sum(is_new) AS BIGINT) AS n_urls,
+       CAST(count(DISTINCT source) AS INTEGER) AS n_sources
+FROM m GROUP BY ALL HAVING max(ts_ms - start_ms) > 1000"""
+
+
 ROLLING_ENGAGED_SQL = f"""WITH {_PARSED},
 days AS (SELECT DISTINCT ts_ms // 86400000 AS d FROM parsed WHERE ok),
 req AS (SELECT d, n, ip, ts_ms FROM days, (VALUES (1), (3), (7)) AS ranges(n), parsed
@@ -475,6 +486,7 @@ BY_QUERY = {
     "log_sessions_job": LOG_SESSION_PIECES_SQL,
     "log_average_job": LOG_AVERAGE_SQL,
     "log_engaged_job": LOG_ENGAGED_SQL,
+    "site_sessions_job": SITE_SESSIONS_SQL,
     "weblog_report_run": WEBLOG_REPORT_SQL,
     "request_table_sessions": REQUEST_TABLE_PIECES_SQL,
     "sessions_by_ip_and_agent": AGENT_PIECES_SQL,
