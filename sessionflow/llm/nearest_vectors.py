@@ -68,7 +68,10 @@ def search_tree(row: dict, k: int, factor: float) -> tuple[np.ndarray, np.ndarra
     norms = (vectors**2).sum(axis=1)
     longest = norms.max()
     reach = (queries**2).sum(axis=1) + longest
-    keep = k + 4  # one place for the query itself, some for rounding
+    keep = k + 1  # one place for the query itself
+    ids, copies = np.frombuffer(row["ids"], dtype=np.int64), np.frombuffer(row["copies"], dtype=np.int64)
+    ends = np.cumsum(copies)
+    first_ids = np.append(ids[ends - copies], np.iinfo(np.int64).max)  # the last one stands for an empty place
     best = np.full((len(queries), keep), -np.inf)
     rows = np.full((len(queries), keep), -1, dtype=np.int64)
 
@@ -82,9 +85,14 @@ def search_tree(row: dict, k: int, factor: float) -> tuple[np.ndarray, np.ndarra
         node = nodes[at]
         if node["inner"] < 0:
             start, end = node["start"], node["end"]
-            scores = np.concatenate([best[active], queries[active] @ vectors[start:end].T], axis=1)
+            # A matrix product rounds each score in its own way; those that may count are summed alike, so that ties are ties.
+            product = queries[active] @ vectors[start:end].T
+            query, vector = np.nonzero(product >= (best[active, -1] - 1e-9 * (1 + reach[active]))[:, None])
+            found = np.full(product.shape, -np.inf)
+            found[query, vector] = (queries[active[query]] * vectors[start + vector]).sum(axis=1)
+            scores = np.concatenate([best[active], found], axis=1)
             places = np.concatenate([rows[active], np.broadcast_to(np.arange(start, end), (len(active), end - start))], axis=1)
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :keep]
+            top = np.lexsort((first_ids[places], -scores), axis=1)[:, :keep]
             best[active] = np.take_along_axis(scores, top, axis=1)
             rows[active] = np.take_along_axis(places, top, axis=1)
             return
@@ -97,8 +105,6 @@ def search_tree(row: dict, k: int, factor: float) -> tuple[np.ndarray, np.ndarra
         visit(node["inner"], active[~inside], inner[~inside])
 
     visit(0, np.arange(len(queries)), np.zeros(len(queries)))
-    ids, copies = np.frombuffer(row["ids"], dtype=np.int64), np.frombuffer(row["copies"], dtype=np.int64)
-    ends = np.cumsum(copies)
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for i, query in enumerate(query_ids):
         own = rows[i][rows[i] >= 0]

@@ -41,6 +41,18 @@ def test_factor_one_is_exact_and_less_finds_most(vectors):
     assert np.mean([len(set(relaxed[q]) & set(truth[q])) / 20 for q in truth]) >= 0.9
 
 
+@pytest.mark.parametrize("shard_rows", [100, 4096])
+def test_ties_between_different_vectors_go_to_the_smaller_id(spark, shard_rows):
+    """300 vectors that differ, but have the same inner product with the query, and some nearer and farther ones."""
+    random = np.random.default_rng(5)
+    matrix = random.normal(size=(400, 12)).astype(np.float32)
+    matrix[:, 0] = np.where(np.arange(400) % 4 < 3, 0.7, matrix[:, 0] * 0.5)
+    matrix[399] = [1] + [0] * 11
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id bigint, embedding array<float>")
+    got = found(nearest_vectors(table, table.where("vec_id = 399"), k=60, factor=1.0, shard_rows=shard_rows))
+    assert got == {399: brute(matrix.astype(float), 399, 60)}
+
+
 def test_pivots_are_exact(vectors):
     matrix, table = vectors
     got = found(exact_top_k(table, table.where("vec_id % 50 = 0 and vec_id < 700"), shard_rows=200))
