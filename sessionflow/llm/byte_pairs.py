@@ -39,7 +39,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: so a text splits into the words of its stretches, and each distinct one is split only once.
 STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Bytes of text in one part, about.
-PART_BYTES = 16 << 20
+PART_BYTES = 20 << 20
 #: A word is encoded once for so many parts, which bounds the list of parts that wait for it.
 PARTS_TOGETHER = 4096
 LONG_WORD = 256  # a power of two
