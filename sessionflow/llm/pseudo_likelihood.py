@@ -1,157 +1,248 @@
-"""Scores documents by how well each of their words can be told from its neighbours.
+"""Scores documents by how well each of their words can be told from the words on both sides.
 
-A small network sees the two words before and the two after a masked one and predicts
-that word's class; how often each word occurs in its class completes the probability.
-A document's score is the sum of these log-probabilities over all its words.
+Every distinct word of the corpus is counted in a table. The words are the leaves of a
+binary tree: the 16,384 most frequent ones have a leaf of their own, rarer ones share one
+with others, and their counts settle how likely each is there. At each fork, the
+counts of both sides give the odds, and a small network that sees the two words before and
+the two after the masked one shifts them. So the probabilities of all words add up to 1,
+and a word's own is found in 15 steps. A document's score is the sum of the logarithms over all its words.
 
-Every task trains a copy of the network on windows from all documents it reads, and the
-copies are averaged, twice. Each word of every document is masked in one of both turns. Word counts are taken over the whole corpus. Both grow with
-the input; the network's own size is fixed.
+Every task trains a copy of the network on all words of the documents it reads, and the
+copies are averaged. Scores therefore depend a little on how the input is split into tasks.
+
+The word table grows with the corpus and stays in Spark. Only words that make up more than
+1 / 2**20 of it, of which there are less than 2**20, are sent to the tasks. The others are
+joined by word; none of them is frequent enough to make a hot key.
 
 A null or empty text has no words and a score of 0, with no mean. Repeated rows are
-scored once each.
+scored once each, and count as often as they occur.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.llm.common import hashed_words, map_batches, small_batches
+from sessionflow.llm.common import hashed_words, kept_table, map_batches, small_batches
 
-WORD_SLOTS = 1 << 16
-CLASSES = 64
-INPUTS, WIDTH = 1 << 12, 8
-HIDDEN = 32
+LEVELS = 15
+OWN = 1 << (LEVELS - 1)
+#: A word is sent to the tasks where its share of the corpus is above 1 / COMMON.
+COMMON = 1 << 20
+INPUTS, WIDTH, HIDDEN = 1 << 13, 8, 8
 AROUND = (-2, -1, 1, 2)
-STEP_ROWS = 512
-SHAPES = {"words": (INPUTS + 1, WIDTH), "hidden": (len(AROUND) * WIDTH, HIDDEN), "hidden_at": (HIDDEN,),
-          "classes": (HIDDEN, CLASSES), "classes_at": (CLASSES,)}
-
-
-def start() -> dict[str, np.ndarray]:
-    """The same starting point for every copy, so that their average means something."""
-    random = np.random.default_rng(7)
-    return {name: (random.normal(0, 0.5 / np.sqrt(shape[0]) if name != "words" else 0.3, shape) * (len(shape) > 1))
-            .astype(np.float32) for name, shape in SHAPES.items()}
-
-
-def unpacked(flat: np.ndarray) -> dict[str, np.ndarray]:
-    net, at = {}, 0
-    for name, shape in SHAPES.items():
-        size = int(np.prod(shape))
-        net[name] = flat[at:at + size].reshape(shape).astype(np.float32)
-        at += size
-    return net
-
-
-def word_slots(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of all words, one text after the other, and the number of words in each text."""
+STEP_WORDS = 1024
+BLOCK = 1 << 14
+SHAPES = {"forks": (1 << LEVELS, HIDDEN), "words": (INPUTS + 1, WIDTH), "hidden": (len(AROUND) * WIDTH, HIDDEN),
+          "hidden_at": (HIDDEN,)}
+
+
+@dataclass
+class Tree:
+    """Where words stand: common words in order of their hash, and the odds of going right at each fork."""
+
+    common: np.ndarray
+    leaf: np.ndarray
+    log_n: np.ndarray
+    log_class: np.ndarray
+    odds: np.ndarray
+
+    def placed(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's leaf, the logarithm of its share there, and whether its count is still to be added to that."""
+        code, distinct = pd.factorize(words)
+        at = np.minimum(np.searchsorted(self.common, distinct), max(len(self.common) - 1, 0))
+        known = self.common[at] == distinct if len(self.common) else np.zeros(len(distinct), dtype=bool)
+        leaf = OWN + (distinct & (OWN - 1))
+        leaf[known] = self.leaf[at[known]]
+        share = -self.log_class[leaf]
+        share[known] += self.log_n[at[known]]
+        return leaf[code], share[code], ~known[code]
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word, given by its hash, occurs in the whole corpus."""
+    def work(batch: pa.RecordBatch) -> dict:
+        word, n = np.unique(text_words(batch.column(0).to_pylist())[0], return_counts=True)
+        return {"word": word, "n": n}
+
+    return map_batches(docs.select("text"), work, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def word_tree(counts: DataFrame, total: int) -> Tree:
+    common = counts.filter(F.col("n") * COMMON > total).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    shared = counts.groupBy((F.col("word").bitwiseAND(OWN - 1)).alias("leaf")).agg(F.sum("n").alias("n")).toPandas()
+    word, n = common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
+    leaf = np.where(np.arange(len(word)) < OWN, np.arange(len(word)), OWN + (word & (OWN - 1)))
+    of_leaf = np.zeros(2 * OWN)
+    of_leaf[OWN + shared["leaf"].to_numpy(np.int64)] = shared["n"]
+    np.subtract.at(of_leaf, OWN + (word[:OWN] & (OWN - 1)), n[:OWN])
+    of_leaf[:len(n[:OWN])] = n[:OWN]
+    odds, below = np.zeros(1 << LEVELS), of_leaf
+    for level in reversed(range(LEVELS)):
+        left, right = below[::2], below[1::2]
+        odds[1 << level:2 << level] = np.log((right + 0.01) / (left + 0.01))
+        below = left + right
+    order = np.argsort(word)
+    return Tree(word[order], leaf[order], np.log(n[order]), np.log(np.maximum(of_leaf, 1)), odds.astype(np.float32))
+
+
+def text_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, one text after the other, and the number of words in each text."""
     split = [(t or "").encode().lower().split() for t in texts]
-    slots = hashed_words([w for words in split for w in words]) % np.uint64(WORD_SLOTS)
-    return slots.astype(np.int64), np.array([len(w) for w in split], dtype=np.int64)
+    words = hashed_words([w for words in split for w in words])
+    return words.view(np.int64), np.array([len(w) for w in split], dtype=np.int64)
 
 
-def neighbours(slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def neighbours(leaves: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each word, the inputs that stand around it; beyond its text's ends, a sign of their own."""
+    half = INPUTS // 2
     owner = np.repeat(np.arange(len(sizes)), sizes)
     pad = max(AROUND)
-    wide = np.pad(slots % INPUTS, pad, constant_values=INPUTS)
+    wide = np.pad(np.where(leaves < half, leaves, half + leaves % half), pad, constant_values=INPUTS)
     whose = np.pad(owner, pad, constant_values=-1)
     found = [np.where(whose[pad + i:len(whose) - pad + i] == owner, wide[pad + i:len(wide) - pad + i], INPUTS)
              for i in AROUND]
     return np.stack(found, axis=1)
 
 
-def predicted(net: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, hidden values and log-probabilities of all classes."""
-    seen = net["words"][around].reshape(len(around), -1)
-    hidden = np.tanh(seen @ net["hidden"] + net["hidden_at"])
-    z = hidden @ net["classes"] + net["classes_at"]
-    z -= z.max(axis=1, keepdims=True)
-    return seen, hidden, z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+def start() -> dict[str, np.ndarray]:
+    """The same starting point for every copy, so that their average means something. The forks start at the counts' odds."""
+    random = np.random.default_rng(7)
+    net = {name: np.zeros(shape, dtype=np.float32) for name, shape in SHAPES.items()}
+    net["words"] += random.normal(0, 0.5, SHAPES["words"])
+    net["hidden"] += random.normal(0, 1 / np.sqrt(SHAPES["hidden"][0]), SHAPES["hidden"])
+    return net
 
 
-def learn(net: dict[str, np.ndarray], around: np.ndarray, target: np.ndarray, rate: float) -> None:
-    seen, hidden, log_p = predicted(net, around)
-    wrong = np.exp(log_p)
-    wrong[np.arange(len(target)), target] -= 1
-    wrong /= len(target)
-    back = (wrong @ net["classes"].T) * (1 - hidden**2)
+def seen_and_hidden(net: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    seen = net["words"].take(around.ravel(), axis=0).reshape(len(around), -1)
+    return seen, np.tanh(seen @ net["hidden"] + net["hidden_at"])
+
+
+def path(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forks on the way to each leaf, one row per level, and whether the way goes right there."""
+    level = np.arange(LEVELS)[:, None]
+    return (1 << level) + (leaves >> (LEVELS - level)), (leaves >> (LEVELS - 1 - level)) & 1
+
+
+def log_chances(net: dict[str, np.ndarray], odds: np.ndarray, around: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """The logarithm of each leaf's probability between its neighbours."""
+    hidden = seen_and_hidden(net, around)[1]
+    fork, right = path(leaves)
+    z = np.einsum("lnh,nh->ln", net["forks"].take(fork, axis=0), hidden) + odds.take(fork)
+    z *= 1 - 2 * right.astype(np.float32)
+    return -(np.maximum(z, 0) + np.log1p(np.exp(-np.abs(z)))).sum(axis=0, dtype=np.float64)
+
+
+def learn(net: dict[str, np.ndarray], odds: np.ndarray, around: np.ndarray, leaves: np.ndarray, rate: float) -> None:
+    """One step on some words. In order of their leaves, all that pass one fork stand side by side."""
+    order = np.argsort(leaves)
+    around, leaves = around[order], leaves[order]
+    seen, hidden = seen_and_hidden(net, around)
+    fork, right = path(leaves)
+    at_forks = net["forks"].take(fork, axis=0)
+    z = np.einsum("lnh,nh->ln", at_forks, hidden) + odds.take(fork)
+    wrong = (1 / (1 + np.exp(-z)) - right).astype(np.float32)
+    back = np.einsum("ln,lnh->nh", wrong, at_forks) * (1 - hidden**2)
+    flat = fork.ravel()
+    first = np.flatnonzero(np.diff(flat, prepend=-1))
+    passed = np.diff(first, append=len(flat)).astype(np.float32)
+    summed = np.add.reduceat((wrong[:, :, None] * hidden).reshape(-1, HIDDEN), first)
+    net["forks"][flat[first]] -= rate * summed / np.sqrt(passed)[:, None]
     to_words = (back @ net["hidden"].T).reshape(-1, WIDTH)
-    net["classes"] -= rate * hidden.T @ wrong
-    net["classes_at"] -= rate * wrong.sum(axis=0)
-    net["hidden"] -= rate * seen.T @ back
-    net["hidden_at"] -= rate * back.sum(axis=0)
-    places = (around.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
-    summed = np.bincount(places, weights=to_words.ravel(), minlength=net["words"].size)
-    net["words"] -= rate * len(AROUND) * summed.reshape(net["words"].shape)
+    net["hidden"] -= rate * seen.T @ back / len(leaves)
+    net["hidden_at"] -= rate * back.mean(axis=0)
+    order = np.argsort(around.ravel())
+    inputs = around.ravel()[order]
+    first = np.flatnonzero(np.diff(inputs, prepend=-1))
+    passed = np.diff(first, append=len(inputs)).astype(np.float32)
+    net["words"][inputs[first]] -= rate * np.add.reduceat(to_words[order], first) / np.sqrt(passed)[:, None]
 
 
-def trained(docs: DataFrame, turn: int, rounds: int, flat: np.ndarray | None) -> np.ndarray:
-    """The average of all tasks' copies after each has learned every ``rounds``-th word of its own documents, from ``turn`` on."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, seen = start() if flat is None else unpacked(flat), 0
-        for whole in batches:
-            for batch in small_batches(whole):
-                slots, sizes = word_slots(batch.column(0).to_pylist())
-                around = neighbours(slots, sizes)
-                masked = np.arange(turn, len(slots), rounds)
-                for at in range(0, len(masked), STEP_ROWS):
-                    rows = masked[at:at + STEP_ROWS]
-                    learn(net, around[rows], slots[rows] % CLASSES, 0.5 / (1 + turn))
-                seen += len(masked)
-        if seen:
-            values = np.concatenate([net[name].ravel() for name in SHAPES])
-            yield pa.RecordBatch.from_pydict({"values": pa.array([values], pa.list_(pa.float32())),
-                                              "seen": pa.array([seen], pa.int64())})
-
-    copies = docs.select("text").mapInArrow(run, "values array<float>, seen bigint")
-    average = (copies.select("seen", F.posexplode("values").alias("i", "value")).groupBy("i")
-               .agg((F.sum(F.col("value") * F.col("seen")) / F.sum("seen")).alias("value")).toPandas())
-    if average.empty:
-        return np.concatenate([v.ravel() for v in start().values()])
-    return average.sort_values("i")["value"].to_numpy(dtype=np.float32)
+def unpacked(flat: np.ndarray) -> dict[str, np.ndarray]:
+    ends = np.cumsum([int(np.prod(shape)) for shape in SHAPES.values()])
+    return {name: part.reshape(shape).copy() for (name, shape), part in zip(SHAPES.items(), np.split(flat, ends[:-1]), strict=True)}
 
 
-def word_frequencies(docs: DataFrame) -> np.ndarray:
-    """How often each word slot occurs in the whole corpus."""
-    def work(batch: pa.RecordBatch) -> dict:
-        counts = np.bincount(word_slots(batch.column(0).to_pylist())[0], minlength=WORD_SLOTS)
-        used = np.flatnonzero(counts)
-        return {"slot": used, "n": counts[used]}
+def packed(net: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([net[name].ravel() for name in SHAPES])
 
-    rows = map_batches(docs.select("text"), work, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(WORD_SLOTS)
-    counts[rows["slot"]] = rows["n"]
-    return counts
 
+def trained(docs: DataFrame, tree: Tree, flat: np.ndarray, rate: float) -> np.ndarray:
+    """The average of all tasks' copies after each has learned every word of its own documents.
 
-def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rounds: int = 2) -> DataFrame:
-    """Per document: doc_id, n_words, log_likelihood (natural log, summed) and its mean per word."""
+    Copies travel as blocks of what they changed, and are added up in two steps, so that no task holds many.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net, seen = unpacked(flat), 0
+        for whole in batches:
+            for batch in small_batches(whole):
+                words, sizes = text_words(batch.column(0).to_pylist())
+                leaves = tree.placed(words)[0]
+                around = neighbours(leaves, sizes)
+                for at in range(0, len(leaves), STEP_WORDS):
+                    learn(net, tree.odds, around[at:at + STEP_WORDS], leaves[at:at + STEP_WORDS], rate)
+                seen += len(leaves)
+        if seen:
+            change = packed(net) - flat
+            blocks = [change[at:at + BLOCK] for at in range(0, len(change), BLOCK)]
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array(range(len(blocks)), pa.int32()), "seen": pa.array([seen] * len(blocks), pa.int64()),
+                "change": pa.array([b.tobytes() for b in blocks], pa.binary())})
+
+    def averaged(copies: pa.Table) -> pa.Table:
+        seen = copies["seen"].to_numpy()
+        total = sum(np.frombuffer(c.as_py(), dtype=np.float32) * (n / seen.sum()) for c, n in zip(copies["change"], seen, strict=True))
+        return pa.table({"block": copies["block"][:1], "seen": pa.array([seen.sum()], pa.int64()),
+                         "change": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    schema = "block int, seen bigint, change binary"
+    copies = docs.select("text").mapInArrow(run, schema).withColumn("part", F.spark_partition_id() % 1000)
+    some = copies.groupBy("block", "part").applyInArrow(lambda t: averaged(t.drop_columns("part")), schema)
+    change = {r.block: np.frombuffer(r.change, dtype=np.float32)
+              for r in some.groupBy("block").applyInArrow(averaged, schema).collect()}
+    return flat + np.concatenate([change[b] for b in sorted(change)]) if change else flat
+
+
+def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rounds: int = 1,
+                      rate: float = 0.1) -> DataFrame:
+    """Per document: doc_id, n_words, log_likelihood (natural log, summed) and its mean per word.
+
+    In each of the ``rounds``, the network learns every word of every document once.
+    """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    counts = word_frequencies(docs) + 1
-    in_class = np.bincount(np.arange(WORD_SLOTS) % CLASSES, weights=counts)
-    share = np.log(counts / in_class[np.arange(WORD_SLOTS) % CLASSES])
-    flat = None
+    counts = kept_table(word_counts(docs), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    tree = word_tree(counts, total)
+    flat = packed(start())
     for turn in range(rounds):
-        flat = trained(docs, turn, rounds, flat)
+        flat = trained(docs, tree, flat, rate / (1 + turn))
     net = unpacked(flat)
 
     def work(batch: pa.RecordBatch) -> dict:
-        slots, sizes = word_slots(batch.column(1).to_pylist())
-        around = neighbours(slots, sizes)
-        log_p = share[slots]
-        for at in range(0, len(slots), 8192):
-            rows = slice(at, at + 8192)
-            of_class = predicted(net, around[rows])[2]
-            log_p[rows] += of_class[np.arange(len(of_class)), slots[rows] % CLASSES]
-        sums = np.diff(np.concatenate([[0.0], np.cumsum(log_p)])[np.concatenate([[0], np.cumsum(sizes)])])
-        return {"doc_id": batch.column(0), "n_words": sizes, "log_likelihood": sums,
-                "mean": pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)}
-
-    return map_batches(docs, work, "doc_id bigint, n_words bigint, log_likelihood double, mean double")
+        words, sizes = text_words(batch.column(2).to_pylist())
+        leaves, log_p, rare = tree.placed(words)
+        around = neighbours(leaves, sizes)
+        for at in range(0, len(leaves), STEP_WORDS):
+            rows = slice(at, at + STEP_WORDS)
+            log_p[rows] += log_chances(net, tree.odds, around[rows], leaves[rows])
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        upto = lambda values: np.concatenate([[0], np.cumsum(values)])[ends]
+        return {"row": batch.column(0), "doc_id": batch.column(1), "n_words": sizes, "log_p": np.diff(upto(log_p)),
+                "rare": pa.ListArray.from_arrays(pa.array(upto(rare), pa.int32()), pa.array(words[rare], pa.int64()))}
+
+    scored = kept_table(map_batches(
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), work,
+        "row bigint, doc_id bigint, n_words bigint, log_p double, rare array<bigint>"), "known-words")
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.filter(F.col("n") * COMMON <= total), "word")
+            .groupBy("row").agg(F.sum(F.log("n")).alias("log_n")))
+    score = F.col("log_p") + F.coalesce("log_n", F.lit(0.0))
+    return scored.drop("rare").join(rare, "row", "left").select(
+        "doc_id", "n_words", score.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, score / F.col("n_words")).alias("mean"))

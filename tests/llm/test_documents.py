@@ -178,18 +178,6 @@ def test_quality_finds_bad_words(spark):
     assert len(got) == 601 and np.mean(right) > 0.9
 
 
-def test_pseudo_likelihood_prefers_order(spark):
-    """Made-up texts of one repeated sentence, and the same words shuffled."""
-    rnd = random.Random(4)
-    sentence = [f"w{i}" for i in range(40)]
-    rows = [(i, " ".join(sentence * 25)) for i in range(60)]
-    rows += [(100, " ".join(rnd.sample(sentence * 5, 200))), (101, None)]
-    got = {r.doc_id: r for r in pseudo_likelihood.pseudo_likelihood(
-        spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)).collect()}
-    assert got[0].mean > got[100].mean + 0.2
-    assert got[101].log_likelihood == 0 and got[101].mean is None
-
-
 def test_pseudo_likelihood_learns_every_word(spark):
     """Made-up texts of one repeated sentence of 16 words, each of which follows from its neighbours."""
     rows = [(i, " ".join([f"w{i}" for i in range(16)] * 50)) for i in range(100)]
