@@ -1,11 +1,11 @@
 """Scores documents by how well each of their words can be told from the words on both sides.
 
 Every distinct word of the corpus is counted in a table. The words are the leaves of a
-binary tree: the 16,384 most frequent ones have a leaf of their own, rarer ones share one
+binary tree: the 8,192 most frequent ones have a leaf of their own, rarer ones share one
 with others, and their counts settle how likely each is there. At each fork, the
 counts of both sides give the odds, and a small network that sees the two words before and
 the two after the masked one shifts them. So the probabilities of all words add up to 1,
-and a word's own is found in 15 steps. A document's score is the sum of the logarithms over all its words.
+and a word's own is found in 14 steps. A document's score is the sum of the logarithms over all its words.
 
 Every task trains a copy of the network on all words of the documents it reads, and the
 copies are averaged. Scores therefore depend a little on how the input is split into tasks.
@@ -31,14 +31,16 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm.common import hashed_words, kept_table, map_batches, small_batches
 
-LEVELS = 15
+LEVELS = 14
 OWN = 1 << (LEVELS - 1)
 #: A word is sent to the tasks where its share of the corpus is above 1 / COMMON.
 COMMON = 1 << 20
 INPUTS, WIDTH, HIDDEN = 1 << 13, 8, 8
 AROUND = (-2, -1, 1, 2)
-STEP_WORDS = 1024
+#: The words of one learning step; steps grow as more words have been seen.
+FIRST_STEP, LAST_STEP = 512, 8192
 BLOCK = 1 << 14
+SLICE_BYTES = 1 << 20
 SHAPES = {"forks": (1 << LEVELS, HIDDEN), "words": (INPUTS + 1, WIDTH), "hidden": (len(AROUND) * WIDTH, HIDDEN),
           "hidden_at": (HIDDEN,)}
 
@@ -99,6 +101,28 @@ def text_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return words.view(np.int64), np.array([len(w) for w in split], dtype=np.int64)
 
 
+def placed_words(docs: DataFrame, tree: Tree) -> DataFrame:
+    """Per row: the leaves of its words as 16-bit numbers, the sum of what is known of their shares there,
+    and the words whose counts are still to be added."""
+    def work(batch: pa.RecordBatch) -> dict:
+        words, sizes = text_words(batch.column(2).to_pylist())
+        leaves, share, rare = tree.placed(words)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        upto = lambda values: np.concatenate([[0], np.cumsum(values)])[ends]
+        return {"row": batch.column(0), "doc_id": batch.column(1), "n_words": sizes, "share": np.diff(upto(share)),
+                "rare": pa.ListArray.from_arrays(pa.array(upto(rare), pa.int32()), pa.array(words[rare], pa.int64())),
+                "leaves": [leaves[a:b].astype(np.uint16).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]}
+
+    return map_batches(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), work,
+                       "row bigint, doc_id bigint, n_words bigint, share double, rare array<bigint>, leaves binary")
+
+
+def read_leaves(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves of all words, one text after the other, and the number of words in each text."""
+    held = column.to_pylist()
+    return np.frombuffer(b"".join(held), dtype=np.uint16).astype(np.int64), np.array([len(b) // 2 for b in held], dtype=np.int64)
+
+
 def neighbours(leaves: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each word, the inputs that stand around it; beyond its text's ends, a sign of their own."""
     half = INPUTS // 2
@@ -125,44 +149,45 @@ def seen_and_hidden(net: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.
     return seen, np.tanh(seen @ net["hidden"] + net["hidden_at"])
 
 
-def path(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The forks on the way to each leaf, one row per level, and whether the way goes right there."""
-    level = np.arange(LEVELS)[:, None]
-    return (1 << level) + (leaves >> (LEVELS - level)), (leaves >> (LEVELS - 1 - level)) & 1
+def forks_passed(net: dict[str, np.ndarray], odds: np.ndarray, hidden: np.ndarray, leaves: np.ndarray) -> Iterator[tuple]:
+    """Level by level: the forks there, which one leads to each leaf, what the network holds for it, and how
+    strongly it speaks for the side on which the leaf does not lie."""
+    for level in range(LEVELS):
+        here = slice(1 << level, 2 << level)
+        fork = leaves >> (LEVELS - level)
+        left = 1 - 2 * ((leaves >> (LEVELS - 1 - level)) & 1).astype(np.float32)
+        held = net["forks"][here].take(fork, axis=0)
+        yield here, fork, held, left, left * (np.einsum("nh,nh->n", held, hidden) + odds[here].take(fork))
 
 
 def log_chances(net: dict[str, np.ndarray], odds: np.ndarray, around: np.ndarray, leaves: np.ndarray) -> np.ndarray:
     """The logarithm of each leaf's probability between its neighbours."""
-    hidden = seen_and_hidden(net, around)[1]
-    fork, right = path(leaves)
-    z = np.einsum("lnh,nh->ln", net["forks"].take(fork, axis=0), hidden) + odds.take(fork)
-    z *= 1 - 2 * right.astype(np.float32)
-    return -(np.maximum(z, 0) + np.log1p(np.exp(-np.abs(z)))).sum(axis=0, dtype=np.float64)
+    log_p = np.zeros(len(leaves))
+    for *_, against in forks_passed(net, odds, seen_and_hidden(net, around)[1], leaves):
+        log_p -= np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+    return log_p
+
+
+def summed(places: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places, the sum of what ``columns`` hold for it, over the root of their number."""
+    number = np.bincount(places, minlength=size)
+    sums = [np.bincount(places, weights=column, minlength=size) for column in columns]
+    return (np.stack(sums) / np.sqrt(np.maximum(number, 1))).astype(np.float32).T
 
 
 def learn(net: dict[str, np.ndarray], odds: np.ndarray, around: np.ndarray, leaves: np.ndarray, rate: float) -> None:
-    """One step on some words. In order of their leaves, all that pass one fork stand side by side."""
-    order = np.argsort(leaves)
-    around, leaves = around[order], leaves[order]
+    """One step down the slope of the log-probability of some words."""
     seen, hidden = seen_and_hidden(net, around)
-    fork, right = path(leaves)
-    at_forks = net["forks"].take(fork, axis=0)
-    z = np.einsum("lnh,nh->ln", at_forks, hidden) + odds.take(fork)
-    wrong = (1 / (1 + np.exp(-z)) - right).astype(np.float32)
-    back = np.einsum("ln,lnh->nh", wrong, at_forks) * (1 - hidden**2)
-    flat = fork.ravel()
-    first = np.flatnonzero(np.diff(flat, prepend=-1))
-    passed = np.diff(first, append=len(flat)).astype(np.float32)
-    summed = np.add.reduceat((wrong[:, :, None] * hidden).reshape(-1, HIDDEN), first)
-    net["forks"][flat[first]] -= rate * summed / np.sqrt(passed)[:, None]
+    columns, back = hidden.T.copy(), np.zeros_like(hidden)
+    for here, fork, held, left, against in forks_passed(net, odds, hidden, leaves):
+        wrong = left / (1 + np.exp(-against))
+        back += wrong[:, None] * held
+        net["forks"][here] -= rate * summed(fork, wrong * columns, here.start)
+    back *= 1 - hidden**2
     to_words = (back @ net["hidden"].T).reshape(-1, WIDTH)
     net["hidden"] -= rate * seen.T @ back / len(leaves)
     net["hidden_at"] -= rate * back.mean(axis=0)
-    order = np.argsort(around.ravel())
-    inputs = around.ravel()[order]
-    first = np.flatnonzero(np.diff(inputs, prepend=-1))
-    passed = np.diff(first, append=len(inputs)).astype(np.float32)
-    net["words"][inputs[first]] -= rate * np.add.reduceat(to_words[order], first) / np.sqrt(passed)[:, None]
+    net["words"] -= rate * summed(around.ravel(), to_words.T.copy(), INPUTS + 1)
 
 
 def unpacked(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -174,7 +199,7 @@ def packed(net: dict[str, np.ndarray]) -> np.ndarray:
     return np.concatenate([net[name].ravel() for name in SHAPES])
 
 
-def trained(docs: DataFrame, tree: Tree, flat: np.ndarray, rate: float) -> np.ndarray:
+def trained(placed: DataFrame, odds: np.ndarray, flat: np.ndarray, rate: float) -> np.ndarray:
     """The average of all tasks' copies after each has learned every word of its own documents.
 
     Copies travel as blocks of what they changed, and are added up in two steps, so that no task holds many.
@@ -182,13 +207,15 @@ def trained(docs: DataFrame, tree: Tree, flat: np.ndarray, rate: float) -> np.nd
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, seen = unpacked(flat), 0
         for whole in batches:
-            for batch in small_batches(whole):
-                words, sizes = text_words(batch.column(0).to_pylist())
-                leaves = tree.placed(words)[0]
+            for batch in small_batches(whole, SLICE_BYTES):
+                leaves, sizes = read_leaves(batch.column(0))
                 around = neighbours(leaves, sizes)
-                for at in range(0, len(leaves), STEP_WORDS):
-                    learn(net, tree.odds, around[at:at + STEP_WORDS], leaves[at:at + STEP_WORDS], rate)
-                seen += len(leaves)
+                at = 0
+                while at < len(leaves):
+                    step = slice(at, at + min(max(seen // 16, FIRST_STEP), LAST_STEP))
+                    learn(net, odds, around[step], leaves[step], rate)
+                    seen += len(leaves[step])
+                    at = step.stop
         if seen:
             change = packed(net) - flat
             blocks = [change[at:at + BLOCK] for at in range(0, len(change), BLOCK)]
@@ -203,7 +230,7 @@ def trained(docs: DataFrame, tree: Tree, flat: np.ndarray, rate: float) -> np.nd
                          "change": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
     schema = "block int, seen bigint, change binary"
-    copies = docs.select("text").mapInArrow(run, schema).withColumn("part", F.spark_partition_id() % 1000)
+    copies = placed.select("leaves").mapInArrow(run, schema).withColumn("part", F.spark_partition_id() % 1000)
     some = copies.groupBy("block", "part").applyInArrow(lambda t: averaged(t.drop_columns("part")), schema)
     change = {r.block: np.frombuffer(r.change, dtype=np.float32)
               for r in some.groupBy("block").applyInArrow(averaged, schema).collect()}
@@ -220,29 +247,26 @@ def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     counts = kept_table(word_counts(docs), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     tree = word_tree(counts, total)
-    flat = packed(start())
+    placed = kept_table(placed_words(docs, tree), "placed-words")
+    odds, flat = tree.odds, packed(start())
     for turn in range(rounds):
-        flat = trained(docs, tree, flat, rate / (1 + turn))
+        flat = trained(placed, odds, flat, rate / (1 + turn))
     net = unpacked(flat)
 
     def work(batch: pa.RecordBatch) -> dict:
-        words, sizes = text_words(batch.column(2).to_pylist())
-        leaves, log_p, rare = tree.placed(words)
+        leaves, sizes = read_leaves(batch.column(4))
         around = neighbours(leaves, sizes)
-        for at in range(0, len(leaves), STEP_WORDS):
-            rows = slice(at, at + STEP_WORDS)
-            log_p[rows] += log_chances(net, tree.odds, around[rows], leaves[rows])
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        upto = lambda values: np.concatenate([[0], np.cumsum(values)])[ends]
-        return {"row": batch.column(0), "doc_id": batch.column(1), "n_words": sizes, "log_p": np.diff(upto(log_p)),
-                "rare": pa.ListArray.from_arrays(pa.array(upto(rare), pa.int32()), pa.array(words[rare], pa.int64()))}
-
-    scored = kept_table(map_batches(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), work,
-        "row bigint, doc_id bigint, n_words bigint, log_p double, rare array<bigint>"), "known-words")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.filter(F.col("n") * COMMON <= total), "word")
+        log_p = [log_chances(net, odds, around[at:at + LAST_STEP], leaves[at:at + LAST_STEP])
+                 for at in range(0, len(leaves), LAST_STEP)]
+        upto = np.concatenate([[0], np.cumsum(np.concatenate([[], *log_p]))])[np.concatenate([[0], np.cumsum(sizes)])]
+        return {"row": batch.column(0), "doc_id": batch.column(1), "n_words": batch.column(2),
+                "log_p": np.diff(upto) + batch.column(3).to_numpy()}
+
+    scored = map_batches(placed.select("row", "doc_id", "n_words", "share", "leaves"), work,
+                         "row bigint, doc_id bigint, n_words bigint, log_p double", SLICE_BYTES)
+    rare = (placed.select("row", F.explode("rare").alias("word")).join(counts.filter(F.col("n") * COMMON <= total), "word")
             .groupBy("row").agg(F.sum(F.log("n")).alias("log_n")))
     score = F.col("log_p") + F.coalesce("log_n", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "n_words", score.alias("log_likelihood"),
         F.when(F.col("n_words") > 0, score / F.col("n_words")).alias("mean"))
