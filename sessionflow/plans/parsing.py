@@ -92,18 +92,21 @@ def disorder_prefix_sample(spark: SparkSession, data_dir: str, n: int = PREFIX_L
 
 def _records_of(lines: DataFrame) -> DataFrame:
     """Lines that wholly match the sixteen-field record layout, typed; ``_ok`` marks them."""
-    v = logline.strip_one_cr(F.col("value"))
-    pat = logline.LOG_RECORD_PATTERN
-
-    def g(i: int) -> F.Column:
-        return F.regexp_extract(v, pat, i)
+    line = logline.strip_one_cr(F.col("value"))
+    # One match per line: the fields without blanks first, then the two quoted ones, which hold no quote.
+    bare = [i for i in range(1, 17) if i not in (13, 14)]
+    packed = F.regexp_replace(line, logline.LOG_RECORD_PATTERN, " ".join(f"${i}" for i in bare) + ' $13"$14"')
+    # Unpacking a one-element array keeps the optimizer from repeating the match for every column.
+    once = lines.withColumn("_packed", F.explode(F.array(packed)))
+    parts = F.split("_packed", " ", len(bare) + 1)
+    split = once.select("*", (F.col("_packed") != line).alias("_m"), F.explode(F.array(parts)).alias("_parts"))
+    quoted = F.split(F.get("_parts", F.lit(len(bare))), '"', 3)
+    texts = {i: F.get("_parts", F.lit(at)) for at, i in enumerate(bare)} | {13: F.get(quoted, F.lit(0)), 14: F.get(quoted, F.lit(1))}
 
     def num(i: int, typ: str) -> F.Column:
         return F.expr(f"try_cast(_g{i} AS {typ})")
 
-    fields = lines.withColumn("_m", v.rlike(pat))
-    for i in range(1, 17):
-        fields = fields.withColumn(f"_g{i}", F.when(F.col("_m"), g(i)))
+    fields = split.select("*", *[F.when(F.col("_m"), text).alias(f"_g{i}") for i, text in texts.items()])
     ts = F.try_to_timestamp(F.col("_g1"), F.lit(logline.LOG_TIME_FORMAT_MICROS))
     rec = fields.select(
         "line_seq", "log_file", "line_no", "value", F.col("_m"),

@@ -35,3 +35,15 @@ def test_a_dash_is_no_status(spark):
     assert [(r.line_seq, r.backend, r.lb_status, r.backend_status) for r in records.orderBy("line_seq").collect()] == [
         (0, None, None, None), (1, "192.0.2.9:80", 200, 200)]
     assert [r.line_seq for r in rejects.collect()] == [2]
+
+
+def test_blanks_and_quotes_stay_in_their_fields(spark):
+    """A made-up line with quotes in bare fields and blanks in quoted ones, and lines that are no records."""
+    line = '2026-03-05T06:00:00.000001Z l"b 192.0.2.1:4000 "x 0.1 0.2 0.3 200 200 0 72 "GET  http://a/ $1" "x  y \t z" q" -'
+    lines = spark.createDataFrame([(1, "f", 1, line), (2, "f", 2, None), (3, "f", 3, ""), (4, "f", 4, line + "\r\r")],
+                                  "line_seq long, log_file string, line_no int, value string")
+    records, rejects = parsing.records_and_rejects(lines)
+    fields = ["lb_name", "client_ip", "client_port", "backend", "sent_bytes", "request", "user_agent", "ssl_cipher", "ssl_protocol"]
+    assert [tuple(r) for r in records.select(*fields).collect()] == [
+        ('l"b', "192.0.2.1", 4000, '"x', 72, "GET  http://a/ $1", "x  y \t z", 'q"', "-")] * 2
+    assert sorted(r.line_seq for r in rejects.collect()) == [2, 3]
