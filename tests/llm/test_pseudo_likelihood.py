@@ -50,7 +50,7 @@ def test_texts_in_order_score_higher(spark):
     assert got[0].mean > got[100].mean + 0.2
 
 
-def test_rare_words_depend_on_their_neighbours(spark):
+def test_words_depend_on_their_neighbours(spark):
     """Two made-up words of equal count change places: each is likely only beside its own neighbours."""
     one, two = "the red apple hangs there", "a cold river flows here"
     rows = [(i, " ".join([one if i % 2 else two] * 40)) for i in range(400)]
