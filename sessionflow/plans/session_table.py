@@ -5,7 +5,8 @@ them, never part them, and they touch no session that ended more than a gap befo
 of them. So a merge reads the stored parts of those sessions alone, a part being the
 last request for one URL in one window, and stitches the new requests to them.
 
-An hour's new parts and the changes it makes to the sessions are written together, to a folder of its own
+Hours that wait together are merged by one run, as far as they lie within :data:`FOLD_EVERY` hours, with the changes
+of each hour kept apart. The new parts and the changes are written together, to a folder named by its hours
 that counts once its write has succeeded. A run that is killed leaves no trace, and a
 repeated one writes the same folder again. Every :data:`FOLD_EVERY` hours the parts of all hours are
 folded into one folder, so a merge never reads more than so many.
@@ -17,19 +18,36 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.operators.sessions import GAP_MS, MIN_LEN_MS, WINDOW_MS, window_start
 from sessionflow.sources import tables
 from sessionflow.storage import new_run_dir
 
-FOLD_EVERY = 24
+FOLD_EVERY = 72
 KEY = ("ip", "start_ms", "w_start_ms")
 PARTS = "ip string, start_ms bigint, end_ms bigint, w_start_ms bigint, url string, last_ts bigint, version bigint"
 CHANGES = ("hour timestamp, change string, w_start_ms bigint, ip string, start_ms bigint, len_ms bigint, n_urls bigint, "
            "old_len_ms bigint, old_n_urls bigint, version bigint")
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+# Stands for all hours merged before.
+STORED = -1
+
+
+def delivery_hour() -> Column:
+    return F.floor(F.unix_seconds("delivered_at") / 3600)
+
+
+def _name(hours: tuple[int, ...]) -> str:
+    """A folder name for ``hours``: the first one, and a bit for each hour from it on that is among them."""
+    return f"version={hours[0]}-{sum(1 << hour - hours[0] for hour in hours):x}"
+
+
+def _hours(name: str) -> tuple[int, ...]:
+    """The hours in a name given by :func:`_name`."""
+    first, _, bits = name.removeprefix("version=").partition("-")
+    return tuple(int(first) + i for i, bit in enumerate(reversed(f"{int(bits or '1', 16):b}")) if bit == "1")
 
 
 class SessionTable:
@@ -40,17 +58,24 @@ class SessionTable:
         self.spark, self.folder = spark, folder
         self.gap, self.window, self.min_len = gap_ms, window_ms, min_len_ms
 
-    def versions(self, name: str = "merged") -> list[int]:
-        """The hours whose folders under ``name`` are complete, in order."""
+    def _runs(self, name: str) -> list[tuple[int, ...]]:
+        """The hours of each complete folder under ``name``, in order."""
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}/version=*/_SUCCESS")
         done = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-        return sorted(int(status.getPath().getParent().getName().split("=")[1]) for status in done or [])
+        return sorted(_hours(status.getPath().getParent().getName()) for status in done or [])
 
-    def _read(self, kind: str, folded: int, merged: list[int]) -> DataFrame:
+    def versions(self, name: str = "merged") -> list[int]:
+        """The hours whose folders under ``name`` are complete, in order."""
+        return sorted(hour for run in self._runs(name) for hour in run)
+
+    def _path(self, run: tuple[int, ...], name: str = "merged") -> str:
+        return f"{self.folder}/{name}/{_name(run)}"
+
+    def _read(self, kind: str, folded: int, merged: list[tuple[int, ...]]) -> DataFrame:
         """The rows of one kind in the folder of the folded hour, if any, and in those of merged hours."""
         schema = PARTS if kind == "part" else CHANGES
-        paths = [f"{self.folder}/folded/version={folded}"] if folded >= 0 else []
-        paths += [f"{self.folder}/merged/version={v}" for v in merged]
+        paths = [self._path((folded,), "folded")] if folded >= 0 else []
+        paths += [self._path(run) for run in merged]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(f"{schema}, kind string").parquet(*paths).where(F.col("kind") == kind).drop("kind")
@@ -58,88 +83,99 @@ class SessionTable:
     def _parts(self, before: int, since_ms: int | None = None) -> DataFrame:
         """The newest parts of the sessions that hours before ``before`` left, ended at ``since_ms`` or later."""
         base = max((v for v in self.versions("folded") if v < before), default=-1)
-        parts = self._read("part", base, [v for v in self.versions() if base < v < before])
+        parts = self._read("part", base, [run for run in self._runs("merged") if base < run[-1] < before])
         if since_ms is not None:
             parts = parts.where(F.col("end_ms") >= since_ms)
         newest = parts.groupBy("ip", "start_ms").agg(F.max("version").alias("version"))
         # A session that has moved or been joined leaves a part without a window in its place.
         return parts.join(newest, ["ip", "start_ms", "version"]).where("w_start_ms is not null").drop("version")
 
-    def merge(self, records: DataFrame, version: int) -> None:
-        """Merges the ``records`` delivered in one hour."""
-        requests = tables.table_requests(records)
+    def _stitched(self, spans: DataFrame, *within: str) -> DataFrame:
+        """``spans`` in order of time, each with the start and end of the session that it opens or goes on with."""
+        by_time = Window.partitionBy("ip", *within).orderBy("first", "last")
+        reached = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.coalesce(F.col("first") - reached > self.gap, F.lit(True))
+        return (spans.withColumn("opens", opens)
+                .withColumn("start_ms", F.max(F.when(F.col("opens"), F.col("first"))).over(by_time)).drop("opens")
+                .withColumn("end_ms", F.max("last").over(Window.partitionBy("ip", *within, "start_ms"))))
+
+    def merge(self, records: DataFrame, hours: list[int]) -> None:
+        """Merges the ``records`` delivered in ``hours``, none of which is in the table yet, one hour after the other.
+
+        All hours share one plan. A session is looked at as it was after each hour that touched it.
+        """
+        requests = tables.table_requests(records, extra=("delivered_at",)).withColumn("version", delivery_hour())
         oldest = requests.agg(F.min("ts_ms")).first()[0]
-        old = self._parts(version, (oldest or 0) - self.gap)
-        new = (requests.groupBy("ip", F.floor(F.col("ts_ms") / self.gap).alias("run"), "url",
+        old = self._parts(hours[0], (oldest or 0) - self.gap)
+        new = (requests.groupBy("ip", F.floor(F.col("ts_ms") / self.gap).alias("of"), "version", "url",
                                 window_start(F.col("ts_ms"), self.window).alias("w_start_ms"))
                .agg(F.min("ts_ms").alias("first_ts"), F.max("ts_ms").alias("last_ts")))
 
-        # Stored sessions and runs of new requests, in order of time; each opens a session or goes on with one.
+        # Stored sessions and runs of new requests, joined to what they make up after the last hour.
         spans = (old.groupBy("ip", F.col("start_ms").alias("of")).agg(F.max("end_ms").alias("last"))
-                 .select("ip", "of", F.col("of").alias("first"), "last", F.lit(False).alias("is_new"))
-                 .unionByName(new.groupBy("ip", F.col("run").alias("of")).agg(
-                     F.min("first_ts").alias("first"), F.max("last_ts").alias("last")).withColumn("is_new", F.lit(True))))
-        by_time = Window.partitionBy("ip").orderBy("first", "last")
-        reached = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-        session = Window.partitionBy("ip", "start_ms")
-        placed = (spans.withColumn("opens", F.coalesce(F.col("first") - reached > self.gap, F.lit(True)))
-                  .withColumn("start_ms", F.max(F.when(F.col("opens"), F.col("first"))).over(by_time))
-                  .withColumn("end_ms", F.max("last").over(session))
-                  .withColumn("touched", F.max("is_new").over(session)).where("touched"))
-        at = lambda is_new, key: placed.where(F.col("is_new") == is_new).select("ip", F.col("of").alias(key), "start_ms", "end_ms")
-
-        stored = old.withColumnsRenamed({"start_ms": "old_start_ms", "end_ms": "old_end_ms"})
-        touched = stored.join(at(False, "old_start_ms"), ["ip", "old_start_ms"])
-        parts = (touched.select("ip", "start_ms", "end_ms", "w_start_ms", "url", "last_ts")
-                 .unionByName(new.join(at(True, "run"), ["ip", "run"]).select("ip", "start_ms", "end_ms", "w_start_ms", "url", "last_ts"))
-                 .groupBy("ip", "start_ms", "end_ms", "w_start_ms", "url").agg(F.max("last_ts").alias("last_ts")))
-        gone = (touched.where("old_start_ms <> start_ms")
-                .select("ip", F.col("old_start_ms").alias("start_ms"), F.col("old_end_ms").alias("end_ms")).distinct())
-        before = touched.select("ip", F.col("old_start_ms").alias("start_ms"), "w_start_ms", "url", "last_ts")
-        hour = F.lit(_EPOCH + timedelta(hours=version))
-        rows = (parts.unionByName(gone, allowMissingColumns=True).withColumn("kind", F.lit("part"))
-                .unionByName(self._changes(before, parts).withColumn("hour", hour).withColumn("kind", F.lit("change")),
-                             allowMissingColumns=True))
-        (rows.withColumn("version", F.lit(version).cast("bigint")).write.mode("overwrite")
-         .parquet(f"{self.folder}/merged/version={version}"))
+                 .select("ip", "of", F.lit(STORED).cast("bigint").alias("version"), F.col("of").alias("first"), "last")
+                 .unionByName(new.groupBy("ip", "of", "version").agg(F.min("first_ts").alias("first"), F.max("last_ts").alias("last"))))
+        touching = F.sort_array(F.collect_set("version").over(Window.partitionBy("ip", "joined_ms")))
+        joined = (self._stitched(spans).withColumnRenamed("start_ms", "joined_ms").drop("end_ms")
+                  .withColumn("hours", touching).where(F.element_at("hours", -1) > STORED))
+        gone = (joined.where((F.col("version") == STORED) & (F.col("of") != F.col("joined_ms")))
+                .select("ip", F.col("of").alias("start_ms"), F.col("last").alias("end_ms")))
+        # The same spans after each hour that touched them, which holds until the next such hour.
+        states = (joined.withColumn("at", F.explode(F.filter("hours", lambda hour: hour >= F.col("version"))))
+                  .withColumn("until", F.get("hours", F.array_position("hours", F.col("at")).cast("int"))).drop("hours"))
+        placed = self._stitched(states, "joined_ms", "at").select("ip", "of", "version", "at", "until", "start_ms", "end_ms")
+        held = (old.select("ip", F.col("start_ms").alias("of"), F.lit(STORED).cast("bigint").alias("version"), "w_start_ms", "url", "last_ts")
+                .unionByName(new.drop("first_ts")))
+        parts = (held.join(placed, ["ip", "of", "version"])
+                 .groupBy("ip", "start_ms", "end_ms", "at", "until", "w_start_ms", "url").agg(F.max("last_ts").alias("last_ts")))
+
+        last = F.lit(hours[-1]).cast("bigint")
+        rows = (parts.where("until is null").drop("at", "until").unionByName(gone, allowMissingColumns=True)
+                .withColumns({"version": last, "kind": F.lit("part")})
+                .unionByName(self._changes(parts).withColumn("kind", F.lit("change")), allowMissingColumns=True))
+        rows.write.mode("overwrite").parquet(self._path(tuple(hours)))
         if len(self.versions()) % FOLD_EVERY == 0:
-            (self._parts(version + 1).withColumns({"version": F.lit(version).cast("bigint"), "kind": F.lit("part")})
-             .sortWithinPartitions("end_ms").write.mode("overwrite")
-             .parquet(f"{self.folder}/folded/version={version}"))
-
-    def _changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        """Kept session pieces that differ between two sets of parts, with their old and new values."""
-        both = before.withColumn("is_new", F.lit(False)).unionByName(
-            after.select(*before.columns).withColumn("is_new", F.lit(True)))
+            (self._parts(hours[-1] + 1).withColumns({"version": last, "kind": F.lit("part")})
+             .sortWithinPartitions("end_ms").write.mode("overwrite").parquet(self._path((hours[-1],), "folded")))
+
+    def _changes(self, parts: DataFrame) -> DataFrame:
+        """Kept session pieces that an hour made differ from what they were before it, with their old and new values."""
         # A URL counts in the first window of its session that holds it; a session has few windows.
         windows = F.sort_array(F.collect_list(F.struct("w_start_ms", "last_ts")))
-        per_url = (both.groupBy("ip", "start_ms", "url", "is_new").agg(windows.alias("windows"))
-                   .select("ip", "start_ms", "is_new", F.posexplode("windows").alias("place", "part"))
-                   .select("ip", "start_ms", "is_new", "part.*", (F.col("place") == 0).cast("bigint").alias("first")))
-        side = lambda is_new, agg, name: agg(F.when(F.col("is_new") == is_new, F.col(name)))
-        pieces = per_url.groupBy(*KEY).agg(
-            *[(side(is_new, F.max, "last_ts") - F.col("start_ms")).alias(f"{prefix}len_ms") for prefix, is_new in (("old_", False), ("", True))],
-            *[side(is_new, F.sum, "first").alias(f"{prefix}n_urls") for prefix, is_new in (("old_", False), ("", True))])
-        for prefix in ("old_", ""):
-            kept = F.col(f"{prefix}len_ms") > self.min_len
-            pieces = pieces.withColumns({f"{prefix}{c}": F.when(kept, F.col(f"{prefix}{c}")) for c in ("n_urls", "len_ms")})
+        per_url = (parts.groupBy("ip", "start_ms", "at", "until", "url").agg(windows.alias("windows"))
+                   .select("ip", "start_ms", "at", "until", F.posexplode("windows").alias("place", "part"))
+                   .select("ip", "start_ms", "at", "until", "part.*", (F.col("place") == 0).cast("bigint").alias("first")))
+        pieces = (per_url.groupBy(*KEY, "at", "until")
+                  .agg((F.max("last_ts") - F.col("start_ms")).alias("len_ms"), F.sum("first").alias("n_urls"))
+                  .where(F.col("len_ms") > self.min_len))
+        # Each is new in its hour and old in the next one that touched the session.
+        sides = F.array(F.struct(F.col("at").alias("version"), F.lit(True).alias("is_new")),
+                        F.struct(F.col("until").alias("version"), F.lit(False).alias("is_new")))
+        value = lambda name, is_new: F.max(F.when(F.col("is_new") == is_new, F.col(name)))
         change = (F.when(F.col("old_len_ms").isNull(), "insert").when(F.col("len_ms").isNull(), "delete").otherwise("update"))
         differs = ~(F.struct("len_ms", "n_urls").eqNullSafe(F.struct("old_len_ms", "old_n_urls")))
-        return pieces.where(differs).withColumn("change", change)
+        return (pieces.select(*KEY, "len_ms", "n_urls", F.inline(sides)).where(F.col("version") > STORED)
+                .groupBy(*KEY, "version").agg(*[value(name, is_new).alias(f"{prefix}{name}") for prefix, is_new in (("", True), ("old_", False))
+                                                for name in ("len_ms", "n_urls")])
+                .where(differs).withColumns({"change": change, "hour": F.timestamp_seconds(F.col("version") * 3600)}))
 
     def merge_deliveries(self, records: DataFrame) -> None:
         """Merges every delivery hour of ``records`` that is not in the table yet, in order of time."""
-        hour = F.floor(F.unix_seconds("delivered_at") / 3600)
         done = set(self.versions())
-        for row in records.select(hour.alias("hour")).distinct().orderBy("hour").collect():  # a row per hour
-            if row.hour not in done:
-                start = _EPOCH + timedelta(hours=row.hour)
-                within = (F.col("delivered_at") >= F.lit(start)) & (F.col("delivered_at") < F.lit(start + timedelta(hours=1)))
-                self.merge(records.where(within), row.hour)
+        found = records.select(delivery_hour().alias("hour")).distinct().orderBy("hour").collect()  # a row per hour
+        waiting = [row.hour for row in found if row.hour not in done]
+        while waiting:
+            room = FOLD_EVERY - len(done) % FOLD_EVERY
+            stop = min([waiting[0] + FOLD_EVERY, *(hour for hour in done if hour > waiting[0])])
+            hours = [hour for hour in waiting[:room] if hour < stop]
+            start, end = (F.lit(_EPOCH + timedelta(hours=hour)) for hour in (hours[0], hours[-1] + 1))
+            self.merge(records.where((F.col("delivered_at") >= start) & (F.col("delivered_at") < end)), hours)
+            done.update(hours)
+            waiting = waiting[len(hours):]
 
     def changes(self) -> DataFrame:
         """The feed: one row per session piece that an hour added, changed or removed."""
-        return self._read("change", -1, self.versions()).drop("version")
+        return self._read("change", -1, self._runs("merged")).drop("version")
 
     def sessions(self) -> DataFrame:
         """The kept session pieces after the last merged hour."""
