@@ -68,3 +68,16 @@ def test_no_deliveries(spark, tmp_path):
     table = SessionTable(spark, str(tmp_path / "new"))
     table.merge_deliveries(spark.createDataFrame([], SCHEMA))
     assert table.sessions().count() == 0 and table.changes().count() == 0
+
+
+def test_waiting_hours_share_a_run(spark, tmp_path):
+    records = spark.createDataFrame([r for r in deliveries() if r[4] < EDGE + timedelta(hours=1)], SCHEMA).persist()
+    together, apart = SessionTable(spark, str(tmp_path / "together")), SessionTable(spark, str(tmp_path / "apart"))
+    together.merge_deliveries(records)
+    assert len(together.versions()) == 3 and len(os.listdir(tmp_path / "together/merged")) == 1
+    for hours in range(3):
+        apart.merge_deliveries(records.where(F.col("delivered_at") < F.lit(EDGE + timedelta(hours=hours - 1))))
+    assert len(os.listdir(tmp_path / "apart/merged")) == 3
+    columns = sorted(apart.changes().columns)
+    feeds = [sorted(map(str, table.changes().select(columns).collect())) for table in (together, apart)]
+    assert feeds[0] == feeds[1] and feeds[0]
