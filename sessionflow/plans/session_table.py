@@ -99,14 +99,12 @@ class SessionTable:
                 .withColumn("start_ms", F.max(F.when(F.col("opens"), F.col("first"))).over(by_time)).drop("opens")
                 .withColumn("end_ms", F.max("last").over(Window.partitionBy("ip", *within, "start_ms"))))
 
-    def merge(self, records: DataFrame, hours: list[int]) -> None:
-        """Merges the ``records`` delivered in ``hours``, none of which is in the table yet, one hour after the other.
+    def _placed(self, old: DataFrame, requests: DataFrame) -> DataFrame:
+        """Stored parts and new requests with each session that they belong to after one of the merged hours.
 
-        All hours share one plan. A session is looked at as it was after each hour that touched it.
+        A row is in the session from the hour ``since`` on, and until the hour ``gone`` joins the session to an earlier
+        one. So a long session has a row for each URL and hour, not one for each URL and pair of hours.
         """
-        requests = tables.table_requests(records, extra=("delivered_at",)).withColumn("version", delivery_hour())
-        oldest = requests.agg(F.min("ts_ms")).first()[0]
-        old = self._parts(hours[0], (oldest or 0) - self.gap)
         new = (requests.groupBy("ip", F.floor(F.col("ts_ms") / self.gap).alias("of"), "version", "url",
                                 window_start(F.col("ts_ms"), self.window).alias("w_start_ms"))
                .agg(F.min("ts_ms").alias("first_ts"), F.max("ts_ms").alias("last_ts")))
@@ -118,35 +116,53 @@ class SessionTable:
         touching = F.sort_array(F.collect_set("version").over(Window.partitionBy("ip", "joined_ms")))
         joined = (self._stitched(spans).withColumnRenamed("start_ms", "joined_ms").drop("end_ms")
                   .withColumn("hours", touching).where(F.element_at("hours", -1) > STORED))
-        gone = (joined.where((F.col("version") == STORED) & (F.col("of") != F.col("joined_ms")))
-                .select("ip", F.col("of").alias("start_ms"), F.col("last").alias("end_ms")))
         # The same spans after each hour that touched them, which holds until the next such hour.
         states = (joined.withColumn("at", F.explode(F.filter("hours", lambda hour: hour >= F.col("version"))))
                   .withColumn("until", F.get("hours", F.array_position("hours", F.col("at")).cast("int"))).drop("hours"))
-        placed = self._stitched(states, "joined_ms", "at").select("ip", "of", "version", "at", "until", "start_ms", "end_ms")
+        stays = (self._stitched(states, "joined_ms", "at").groupBy("ip", "of", "version", "start_ms")
+                 .agg(F.min("at").alias("since"), F.max(F.struct("at", "until", "end_ms")).alias("end"))
+                 .select("ip", "of", "version", "start_ms", "since", F.col("end.until").alias("gone"), "end.end_ms"))
         held = (old.select("ip", F.col("start_ms").alias("of"), F.lit(STORED).cast("bigint").alias("version"), "w_start_ms", "url", "last_ts")
                 .unionByName(new.drop("first_ts")))
-        parts = (held.join(placed, ["ip", "of", "version"])
-                 .groupBy("ip", "start_ms", "end_ms", "at", "until", "w_start_ms", "url").agg(F.max("last_ts").alias("last_ts")))
+        return held.join(stays, ["ip", "of", "version"])
+
+    def merge(self, records: DataFrame, hours: list[int]) -> None:
+        """Merges the ``records`` delivered in ``hours``, none of which is in the table yet, one hour after the other.
+
+        All hours share one plan. A session is looked at as it was after each hour that touched it.
+        """
+        requests = tables.table_requests(records, extra=("delivered_at",)).withColumn("version", delivery_hour())
+        oldest = requests.agg(F.min("ts_ms")).first()[0]
+        placed = self._placed(self._parts(hours[0], (oldest or 0) - self.gap), requests)
+        parts = (placed.where("gone is null").groupBy("ip", "start_ms", "end_ms", "w_start_ms", "url")
+                 .agg(F.max("last_ts").alias("last_ts")))
+        gone = placed.where(F.col("gone").isNotNull() & (F.col("since") == STORED)).select("ip", "start_ms", "end_ms").distinct()
 
         last = F.lit(hours[-1]).cast("bigint")
-        rows = (parts.where("until is null").drop("at", "until").unionByName(gone, allowMissingColumns=True)
+        rows = (parts.unionByName(gone, allowMissingColumns=True)
                 .withColumns({"version": last, "kind": F.lit("part")})
-                .unionByName(self._changes(parts).withColumn("kind", F.lit("change")), allowMissingColumns=True))
+                .unionByName(self._changes(placed).withColumn("kind", F.lit("change")), allowMissingColumns=True))
         rows.write.mode("overwrite").parquet(self._path(tuple(hours)))
         if len(self.versions()) % FOLD_EVERY == 0:
             (self._parts(hours[-1] + 1).withColumns({"version": last, "kind": F.lit("part")})
              .sortWithinPartitions("end_ms").write.mode("overwrite").parquet(self._path((hours[-1],), "folded")))
 
-    def _changes(self, parts: DataFrame) -> DataFrame:
+    def _changes(self, placed: DataFrame) -> DataFrame:
         """Kept session pieces that an hour made differ from what they were before it, with their old and new values."""
-        # A URL counts in the first window of its session that holds it; a session has few windows.
-        windows = F.sort_array(F.collect_list(F.struct("w_start_ms", "last_ts")))
-        per_url = (parts.groupBy("ip", "start_ms", "at", "until", "url").agg(windows.alias("windows"))
-                   .select("ip", "start_ms", "at", "until", F.posexplode("windows").alias("place", "part"))
-                   .select("ip", "start_ms", "at", "until", "part.*", (F.col("place") == 0).cast("bigint").alias("first")))
-        pieces = (per_url.groupBy(*KEY, "at", "until")
-                  .agg((F.max("last_ts") - F.col("start_ms")).alias("len_ms"), F.sum("first").alias("n_urls"))
+        # A URL counts in the first window of its session that holds it. A late request can bring it to an earlier one.
+        per_url = Window.partitionBy("ip", "start_ms", "url")
+        earlier = F.min("since").over(per_url.orderBy("w_start_ms").rangeBetween(Window.unboundedPreceding, -1))
+        is_first = ~F.lag("w_start_ms").over(per_url.orderBy("w_start_ms", "since")).eqNullSafe(F.col("w_start_ms"))
+        counts = F.col("is_first") & F.coalesce(F.col("earlier") > F.col("since"), F.lit(True))
+        comes = F.struct(F.col("since").alias("at"), counts.cast("bigint").alias("urls"), "last_ts")
+        leaves = F.struct(F.col("earlier").alias("at"), F.lit(-1).cast("bigint").alias("urls"), "last_ts")
+        steps = F.when(counts & F.col("earlier").isNotNull(), F.array(comes, leaves)).otherwise(F.array(comes))
+        by_hour = Window.partitionBy(*KEY).orderBy("at")
+        pieces = (placed.withColumns({"earlier": earlier, "is_first": is_first}).select(*KEY, "gone", F.inline(steps))
+                  .groupBy(*KEY, "gone", "at").agg(F.sum("urls").alias("urls"), F.max("last_ts").alias("last_ts"))
+                  .select(*KEY, "at", F.coalesce(F.lead("at").over(by_hour), "gone").alias("until"),
+                          (F.max("last_ts").over(by_hour) - F.col("start_ms")).alias("len_ms"),
+                          F.sum("urls").over(by_hour).alias("n_urls"))
                   .where(F.col("len_ms") > self.min_len))
         # Each is new in its hour and old in the next one that touched the session.
         sides = F.array(F.struct(F.col("at").alias("version"), F.lit(True).alias("is_new")),

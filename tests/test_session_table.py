@@ -81,3 +81,10 @@ def test_waiting_hours_share_a_run(spark, tmp_path):
     columns = sorted(apart.changes().columns)
     feeds = [sorted(map(str, table.changes().select(columns).collect())) for table in (together, apart)]
     assert feeds[0] == feeds[1] and feeds[0]
+
+
+def test_long_session_of_many_hours_is_not_copied_for_each(spark, tmp_path):
+    rows = [(i, EDGE + timedelta(minutes=i), "192.0.2.1", str(i % 60), EDGE + timedelta(minutes=i)) for i in range(20 * 60)]
+    table = SessionTable(spark, str(tmp_path))
+    requests = tables.table_requests(spark.createDataFrame(rows, SCHEMA), ("delivered_at",)).withColumn("version", session_table.delivery_hour())
+    assert table._placed(table._parts(FIRST_HOUR), requests).count() == len(rows)
