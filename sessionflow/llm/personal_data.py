@@ -17,7 +17,7 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sessionflow.llm.common import map_batches
+from sessionflow.llm.common import map_batches, small_batches
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 EXTRA_KINDS = ("iban", "national_id", "local_phone", "secret")
@@ -61,6 +61,8 @@ CONTEXT = {
 #: Words that speak against any personal meaning of a number.
 AGAINST = ("version", "isbn", "build", "release")
 NEAR = 40
+#: So much text is masked at once, as its old and new texts are held side by side.
+SLICE_BYTES = 1 << 20
 
 
 def luhn(digits: str) -> bool:
@@ -196,7 +198,7 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", min_score: float
     place = docs.columns.index(text_col)
 
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_batches(whole, SLICE_BYTES)):
             texts = [masked(t, min_score) for t in batch.column(place).to_pylist()]
             columns = list(batch.columns)
             columns[place] = pa.array(texts, type=columns[place].type)
