@@ -16,7 +16,6 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, count
@@ -35,9 +34,8 @@ WORD = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N
         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Unicode's white space.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: White space and what follows it up to the next. No word crosses the edge of such a stretch,
-#: so a text splits into the words of its stretches, and each distinct one is split only once.
-STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: Stands between pieces of text; a byte that no text holds.
+EDGE = b"\xff"
 #: Bytes of text in one part, about.
 PART_BYTES = 20 << 20
 #: A word is encoded once for so many parts, which bounds the list of parts that wait for it.
@@ -135,6 +133,14 @@ def merged(ids: list[int], pairs: dict[tuple[int, int], int]) -> list[int]:
     return [i for i in ids if i >= 0]
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    """``texts``, none of them null, as Python strings. One call for all takes a tenth of the time of ``to_pylist``."""
+    if not len(texts):
+        return []
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts.cast(pa.binary())), EDGE)
+    return joined[0].as_py().decode(errors="surrogateescape").split(EDGE.decode(errors="surrogateescape"))
+
+
 def by_part(batches: Iterator[pa.RecordBatch], limit: int = 16 << 20) -> Iterator[tuple]:
     """Rows in runs of about ``limit`` bytes, each run ordered by its first column, the part:
     the parts in it, where their rows start and end, and the other columns."""
@@ -165,7 +171,7 @@ def packed_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, end in zip(starts, ends, strict=True):
             words, ids = batch.column(0).slice(start, end - start), batch.column(1).slice(start, end - start)
             numbers = [[len(words)], np.cumsum(pc.binary_length(words)), np.cumsum(pc.list_value_length(ids)), ids.flatten()]
-            plain = np.concatenate(numbers).astype(np.int32).tobytes() + "".join(words.to_pylist()).encode()
+            plain = np.concatenate(numbers).astype(np.int32).tobytes() + "".join(as_strings(words)).encode()
             sizes.append(len(plain))
             packed.append(pa.compress(plain, "zstd", asbytes=True))
         yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(sizes, pa.int32()), pa.array(packed, pa.binary())],
@@ -184,6 +190,23 @@ def unpacked_codes(packed: bytes, size: int) -> tuple[pa.Array, pa.Array]:
             pa.ListArray.from_arrays(offsets(id_ends), pa.array(ids)))
 
 
+def stretches_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Where each text's stretches end, all stretches as numbers, and the distinct ones that these stand for.
+
+    No word crosses from a visible character to white space. Texts are cut there, at blanks at least, so a
+    text splits into the words of its stretches, and each distinct one is split only once.
+    """
+    marked = pc.replace_substring(texts.cast(pa.binary()), " ", EDGE + b" ")
+    spaced = pc.match_substring_regex(texts, f"[{SPACE}] ")  # here not every blank follows a visible character
+    if pc.any(spaced).as_py():
+        cut = pc.replace_substring_regex(texts.filter(spaced), f"([^{SPACE}])([{SPACE}])", b"\\1" + EDGE + b"\\2")
+        marked = pc.replace_with_mask(marked, spaced, cut.cast(pa.binary()))
+    cuts = pc.split_pattern(marked, EDGE)
+    found = cuts.flatten().dictionary_encode()
+    ends = np.cumsum(np.concatenate([[0], pc.list_value_length(cuts).to_numpy()]))
+    return ends, found.indices.to_numpy(), as_strings(found.dictionary)
+
+
 def distinct_words(stretches: set[str], word: regex.Pattern) -> set[str]:
     """The words of all ``stretches``. Those from a blank to a visible character split alike when
     joined, which takes one call for all of them."""
@@ -225,14 +248,13 @@ def encode(docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken", tokenizer_
     def unpacked(table: pa.Table) -> Iterator[pa.RecordBatch]:
         for packed in table["packed"]:
             for batch in pa.ipc.open_stream(packed.as_buffer()):
-                yield from small_batches(batch, 1 << 20)
+                yield from small_batches(batch, 2 << 20)
 
     def words_in(table: pa.Table) -> pa.Table:
         stretches: set[str] = set()
         for batch in unpacked(table):
-            for value in batch.column(1):
-                stretches.update(STRETCH.findall(value.as_py()))
-        found = distinct_words(stretches, word)
+            stretches.update(stretches_of(batch.column(1))[2])
+        found = distinct_words(stretches - {""}, word)
         held = [w.encode() for w in found]
         long = [merged([single[b] for b in w], pairs) if len(w) > LONG_WORD else None for w in held]
         return pa.table({"part": pa.array([table["part"][0].as_py()] * len(held), pa.int64()),
@@ -243,16 +265,15 @@ def encode(docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken", tokenizer_
         held = [pa.array([], pa.list_(pa.int32()))]
         for row in codes.select(["packed", "size"]).to_pylist():
             words, ids = unpacked_codes(row["packed"], row["size"])
-            places.update(zip(words.to_pylist(), range(len(places), len(places) + len(words)), strict=True))
+            places.update(zip(as_strings(words), range(len(places), len(places) + len(words)), strict=True))
             held.append(ids)
         ids = pa.concat_arrays(held)
         numbered: dict[str, int] = defaultdict(count().__next__)
         texts_as_numbers = []
         for batch in unpacked(table):
-            found = [STRETCH.findall(value) for value in batch.column(1).to_pylist()]
-            ends = np.cumsum([0, *map(len, found)])
-            numbers = np.fromiter(map(numbered.__getitem__, chain.from_iterable(found)), np.int32, ends[-1])
-            texts_as_numbers.append((batch.column(0), ends, numbers))
+            ends, numbers, found = stretches_of(batch.column(1))
+            own = np.fromiter(map(numbered.__getitem__, found), np.int32, len(found))
+            texts_as_numbers.append((batch.column(0), ends, own[numbers]))
         ids = joined_lists(ids, [[places[s]] if s in places else [places[w] for w in word.findall(s)] for s in numbered])
         done = []
         for doc_ids, ends, numbers in texts_as_numbers:

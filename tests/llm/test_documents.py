@@ -6,7 +6,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -151,6 +153,17 @@ def test_byte_pairs(docs, texts):
         assert r.ids == library.encode_ordinary(texts[i] or "") and bytes(r.decoded) == (texts[i] or "").encode()
 
 
+def test_texts_split_into_the_words_of_their_stretches():
+    rnd = random.Random(3)
+    signs = ["a", "é", " ", " ", "\n", "\t", "\xa0", "\x85", "\x1c", "\x00", "7", ".", "'s", "漢", "\\1"]
+    made = ["", " ", " a", "a  b", "\n a", "a\n b"] + ["".join(rnd.choices(signs, k=rnd.randrange(14))) for _ in range(5000)]
+    words = regex.compile(byte_pairs.WORD).findall
+    for part in (made, made[:1], [], ["a b"] * 3):
+        ends, numbers, stretches = byte_pairs.stretches_of(pa.array(part, pa.string()))
+        assert len(set(stretches)) == len(stretches)
+        assert [[w for n in numbers[a:b] for w in words(stretches[n])] for a, b in zip(ends, ends[1:])] == [*map(words, part)]
+
+
 def test_greedy_counts():
     rnd = random.Random(2)
     for _ in range(200):
