@@ -21,7 +21,7 @@ END = b"\xff"
 #: What counts as one word: contractions, runs of letters, single digits, runs of other signs.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 #: Pieces remembered by a worker before it starts anew; keeps its memory bounded.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 
 
 def byte_of_sign() -> dict[str, int]:

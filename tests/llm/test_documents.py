@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from sessionflow.llm import byte_pairs, greedy_counts, near_duplicates, packing, personal_data, pseudo_likelihood, quality, sharding
+from sessionflow.llm import byte_pairs, greedy_counts, near_duplicates, packing, personal_data, pseudo_likelihood, quality, sharding, word_tokenizer
 from sessionflow.llm.common import tokenizer_file
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, spans string, ids string"
@@ -164,6 +164,15 @@ def test_texts_split_into_the_words_of_their_stretches():
         assert [[w for n in numbers[a:b] for w in words(stretches[n])] for a, b in zip(ends, ends[1:])] == [*map(words, part)]
 
 
+def test_a_worker_remembers_a_bounded_number_of_pieces():
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    text = " ".join(f"{i:x}" for i in range(250_000))
+    first = word_tokenizer.text_ids([text], vocabulary)
+    known = word_tokenizer.remembered(hashlib.sha256(vocabulary).hexdigest(), vocabulary)
+    assert len(known) <= 200_000
+    assert word_tokenizer.text_ids([text], vocabulary) == first
+
+
 def test_greedy_counts():
     rnd = random.Random(2)
     for _ in range(200):
