@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.llm.common import hashed_words, kept_table, map_batches, mixed
-from sessionflow.llm.graph import components
+from sessionflow.llm.graph import components, extended
 
 WORDS = 5
 REGISTERS = 252
@@ -162,7 +162,7 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: i
 
     likely = kept_table(map_batches(both.select("a", "b", "sketch_a", "sketch_b", "size_a", "size_b"),
                                     judge, "a bigint, b bigint"), "likely-pairs")
-    named = kept_table(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
+    named = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
     texts = docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     def compare(batch: pa.RecordBatch) -> dict:
@@ -191,15 +191,14 @@ def ordered_pairs(pairs: DataFrame) -> DataFrame:
             .filter("a < b").distinct())
 
 
-def pairs_apart(placed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of ``placed`` (band, doc_id, root) in different groups that can still be linked.
+def pairs_apart(crowded: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of ``crowded`` (doc_id, root) in different groups that can still be linked.
 
     The shingles of a document are ordered from rare to common. Two sets of that similarity
     share a shingle among the first few of each, fewer for the smaller set. What a
     group of look-alikes has in common stands behind what sets its members apart, so it brings no pairs.
     """
-    apart = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high"))
-    members = kept_table(placed.join(apart.select("band"), "band", "left_semi").select("doc_id", "root").distinct(), "apart")
+    members = kept_table(crowded.select("doc_id", "root").distinct(), "apart")
 
     def listed(batch: pa.RecordBatch) -> dict:
         shingles, sizes = shingle_sets(batch.column(2).to_pylist())
@@ -244,37 +243,39 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     sizes = entries.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
     shared = kept_table(entries.join(sizes, "band"), "shared-bands")
     central = shared.groupBy("doc_id").agg(F.sum(F.log2("members")).alias("weight"))
+    small = F.when(F.col("members") <= SMALL, F.col("doc_id"))
     heads = (shared.join(central, "doc_id").groupBy("band")
-             .agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("b")))
+             .agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("b"), F.sort_array(F.collect_list(small)).alias("all")))
     to_head = shared.join(heads, "band").select(F.col("doc_id").alias("a"), "b")
-    few = (shared.filter(F.col("members") <= SMALL).groupBy("band")
-           .agg(F.sort_array(F.collect_list("doc_id")).alias("all")).select("all").distinct()
-           .select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")))
+    few = (heads.select("all").distinct().select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")))
     tried = kept_table(ordered_pairs(to_head.union(few)), "pairs")
     links = confirmed(tried, sketches, docs, percent)
 
-    turn = 0
+    roots, turn = components(links), 0
+    crowded = shared.filter(F.col("members") > SMALL)
     while True:
-        roots = components(links)
         turn += 1
-        placed = (shared.filter(F.col("members") > SMALL).join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        placed = (crowded.select("band", "doc_id").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                   .select("band", "doc_id", F.coalesce("root", "doc_id").alias("root")))
         drawn = F.xxhash64("doc_id", "band", F.lit(turn))
         others = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                              F.min_by(F.struct("doc_id", "root"), drawn).alias("other"))
-                  .filter("low < high"))
-        apart = (placed.join(others, "band").filter(F.col("root") != F.col("other.root"))
+                  .filter("low < high").select("band", "other"))
+        # Groups only grow, so buckets that lie in one group are left out from here on.
+        crowded = kept_table(placed.join(others, "band"), "crowded-bands")
+        apart = (crowded.filter(F.col("root") != F.col("other.root"))
                  .select(F.col("doc_id").alias("a"), F.col("other.doc_id").alias("b")))
         fresh = kept_table(ordered_pairs(apart).join(tried, ["a", "b"], "left_anti"), "pairs")
         new = confirmed(fresh, sketches, docs, percent)
+        tried = tried.union(fresh)
         if new.isEmpty():
             break
-        tried, links = tried.union(fresh), links.union(new)
+        roots = extended(roots, new)
 
-    rest = kept_table(ordered_pairs(pairs_apart(placed, docs, percent)).join(tried.union(fresh), ["a", "b"], "left_anti"), "pairs")
+    rest = kept_table(ordered_pairs(pairs_apart(crowded, docs, percent)).join(tried, ["a", "b"], "left_anti"), "pairs")
     new = confirmed(rest, sketches, docs, percent)
     if not new.isEmpty():
-        roots = components(links.union(new))
+        roots = extended(roots, new)
 
     members = (sketches.select("doc_id", *digest).join(classes, digest, "left")
                .join(roots.withColumnRenamed("node", "first"), "first", "left"))
