@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from sessionflow.llm.word_tokenizer import text_ids
 LENGTH = 2048
 #: Parts in which the pieces of one length are numbered, so that a common length is no single group.
 PARTS = 64
+#: The ids and pieces of a text take many times its size; so much text is worked on at once.
+SLICE_BYTES = 1 << 20
 
 
 def token_pieces(docs: DataFrame, vocabulary: bytes, length: int = LENGTH, separator: int = 0,
@@ -51,7 +54,7 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, length: int = LENGTH, separ
 
     own = docs.select(id_col, text_col, *carried)
     return map_batches(own, work, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-                       + ", ids binary" * with_ids + "".join(f", `{name}` {kind}" for name, kind in own.dtypes[2:]))
+                       + ", ids binary" * with_ids + "".join(f", `{name}` {kind}" for name, kind in own.dtypes[2:]), SLICE_BYTES)
 
 
 def best_fit(counts: np.ndarray) -> np.ndarray:
@@ -103,16 +106,15 @@ def packed(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
               .join(firsts, ["length", "part"]).withColumn("rank", F.col("first") + F.col("rank")).drop("part", "first"))
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     starts = plan[:, 0] << 44 | plan[:, 1]
-    names = [c for c in ranked.columns if c != "rank"]
-    schema = ", ".join(f"`{c}` {kind}" for c, kind in ranked.drop("rank").dtypes)
 
-    def place(batch: pa.RecordBatch) -> dict:
-        columns = {name: batch.column(name) for name in names}
-        sizes, ranks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "rank"))
-        row = plan[np.searchsorted(starts, sizes << 44 | ranks, side="right") - 1]
-        return columns | {"sequence_id": row[:, 2] + ranks - row[:, 1], "offset": row[:, 3]}
+    @F.pandas_udf("bigint")
+    def place(sizes: pd.Series, ranks: pd.Series) -> pd.Series:
+        """Where a piece begins if all sequences stand one after the other. Its ids needn't go to Python for that."""
+        row = plan[np.searchsorted(starts, sizes.to_numpy() << 44 | ranks.to_numpy(), side="right") - 1]
+        return pd.Series((row[:, 2] + ranks.to_numpy() - row[:, 1]) * length + row[:, 3])
 
-    return map_batches(ranked, place, f"{schema}, sequence_id bigint, offset bigint")
+    return (ranked.withColumn("rank", place("length", "rank"))
+            .withColumns({"sequence_id": F.expr(f"rank div {length}"), "offset": F.col("rank") % length}).drop("rank"))
 
 
 def pack_documents(docs: DataFrame, length: int = LENGTH, tokenizer: str = "word_bpe_49k.json",

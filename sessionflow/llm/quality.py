@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from sessionflow.llm.common import hashed_words, kept_table, map_batches
 
 FIT_ROWS = 10_000
+#: The words of a text take many times its size; so much text is worked on at once.
+SLICE_BYTES = 1 << 20
 WORD_SLOTS = 1 << 16
 #: Edges of the ranges into which each measure of a text's shape is put.
 RANGES = np.array([0.01, 0.03, 0.06, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
@@ -96,7 +98,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_cols: list[str], rows: int = F
 
     joined = docs.select("doc_id", "text").join(chosen, "doc_id").select(
         "text", *[F.col(c).cast("int").alias(c) for c in label_cols])
-    table = map_batches(joined, work, "slots binary, " + ", ".join(f"{c} int" for c in label_cols)).toPandas()
+    table = map_batches(joined, work, "slots binary, " + ", ".join(f"{c} int" for c in label_cols), SLICE_BYTES).toPandas()
     slots = [np.frombuffer(s, dtype=np.int32) for s in table["slots"]]
     return {c: fitted(slots, table[c].to_numpy()) for c in label_cols}
 
@@ -150,7 +152,7 @@ def judge(docs: DataFrame, labels: DataFrame, good: str = "quality", bad: str =
 
     site = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     scored = kept_table(map_batches(docs.select(id_col, site(host_col).alias("host"), site(path_col).alias("path"), "text"),
-                                    work, "doc_id bigint, host string, path string, good double, bad double"), "scores")
+                                    work, "doc_id bigint, host string, path string, good double, bad double", SLICE_BYTES), "scores")
     chance = lambda z: 1 / (1 + F.exp(-z))
     rated = scored.withColumns({"p_good": chance(F.col("good")), "p_bad": chance(F.col("bad"))})
     judged = (scored.join(site_rates(rated, "p_good").withColumnRenamed("shift", "good_shift"), ["host", "path"])

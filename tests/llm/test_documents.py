@@ -270,6 +270,32 @@ def test_secrets(spark):
                                           " but no secret: tomorrow, token of thanks")
 
 
+def test_pipeline_stages_hand_few_texts_at_once_to_python(spark, monkeypatch):
+    """Also a stage called by itself, and for the result that it leaves to its caller. Made-up texts."""
+    setting = corpus_pipeline.BATCH_SETTING
+    docs = spark.range(2500).coalesce(1).selectExpr("id AS doc_id", "'a text' AS text")
+    monkeypatch.setattr(personal_data, "mask_personal_data", lambda docs: docs.mapInArrow(
+        lambda batches: (pa.record_batch({"rows": [batch.num_rows]}) for batch in batches), "rows bigint"))
+    usual = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "10000")
+        assert max(r.rows for r in corpus_pipeline.mask_personal(spark, docs, "").collect()) <= corpus_pipeline.BATCH_ROWS
+        spark.conf.set(setting, "10")
+        assert max(r.rows for r in corpus_pipeline.mask_personal(spark, docs, "").collect()) == 10
+    finally:
+        spark.conf.set(setting, usual)
+
+
+def test_packing_places_pieces_without_their_ids(spark):
+    """Only the length and rank of made-up pieces go to Python, not their ids."""
+    pieces = spark.createDataFrame([(i, 0, 5 + i % 2, bytes(20)) for i in range(9)], "doc_id bigint, piece int, length bigint, ids binary")
+    placed = packing.packed(pieces, 12)
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert "ArrowEvalPython [place(length" in plan and "MapInArrow" not in plan
+    assert sorted((r.sequence_id, r.offset, r.length) for r in placed.collect()) == [
+        (0, 0, 6), (0, 6, 6), (1, 0, 6), (1, 6, 6), (2, 0, 5), (2, 5, 5), (3, 0, 5), (3, 5, 5), (4, 0, 5)]
+
+
 def test_pipeline_on_odd_tables(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/odd")
     assert packed.count() > 0
